@@ -26,21 +26,20 @@ def folded_key(c: Column) -> Column:
     return F.lower(strip_space(c))
 
 
-_INNER_SPACE = re.compile(r"\s+")
-
-
-def _name_key(value: str | None) -> str | None:
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKC", value)
-    return _INNER_SPACE.sub(" ", text.strip()).casefold()
-
-
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def name_key(names: Column) -> Column:
     """NFKC form, trimmed, inner white space collapsed, Unicode case-folded.
 
     Spark has no Unicode normalisation function, so this one step runs as an
-    Arrow-batched pandas UDF; grouping on the key stays in the JVM.
+    Arrow-batched pandas UDF; grouping on the key stays in the JVM. The UDF
+    is built here, inside a function, so it ships to executors by value and
+    needs only the standard library there.
     """
-    return names.map(_name_key, na_action="ignore")
+
+    def key(value: str) -> str:
+        text = unicodedata.normalize("NFKC", value)
+        return re.sub(r"\s+", " ", text.strip()).casefold()
+
+    def keys(batch: pd.Series) -> pd.Series:
+        return batch.map(key, na_action="ignore")
+
+    return F.pandas_udf(keys, T.StringType())(names)

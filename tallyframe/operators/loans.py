@@ -49,8 +49,10 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
     return loans.select(*LOAN_COLUMNS).distinct()
 
 
-def valid_loans(loans: DataFrame) -> DataFrame:
-    return loan_rejection(distinct_loans(loans)).where(F.col("reason").isNull()).drop("reason")
+def valid_loans(loans: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Loan requests that can be scheduled; ``deduplicate=False`` when repeats are already gone."""
+    rows = distinct_loans(loans) if deduplicate else loans.select(*LOAN_COLUMNS)
+    return loan_rejection(rows).where(F.col("reason").isNull()).drop("reason")
 
 
 def loan_quarantine(loans: DataFrame) -> DataFrame:
@@ -73,9 +75,9 @@ def _payment_units(rate: Column) -> Column:
     return to_units(F.when(rate == 0, amount / n).otherwise(annuity))
 
 
-def with_payment(loans: DataFrame) -> DataFrame:
+def with_payment(loans: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Valid loans with ``monthly_rate`` (double) and ``payment_units`` (BIGINT ten-thousandths)."""
-    return valid_loans(loans).withColumn("monthly_rate", _monthly_rate()).withColumn(
+    return valid_loans(loans, deduplicate).withColumn("monthly_rate", _monthly_rate()).withColumn(
         "payment_units", _payment_units(F.col("monthly_rate"))
     )
 
@@ -87,7 +89,7 @@ def loan_payments(loans: DataFrame) -> DataFrame:
     )
 
 
-def with_balances(loans: DataFrame) -> DataFrame:
+def with_balances(loans: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Valid loans with ``balances``: B(0)..B(n) as BIGINT ten-thousandths, one array per loan.
 
     B(k) = B(k−1) − (P − m(B(k−1)·i)), folded in the JVM. Appending copies the
@@ -103,7 +105,7 @@ def with_balances(loans: DataFrame) -> DataFrame:
 
     start = F.array(decimal_to_units(F.col("amount")))
     folded = F.aggregate(F.sequence(F.lit(1), F.col("term_months")), start, step)
-    return with_payment(loans).withColumn("balances", folded)
+    return with_payment(loans, deduplicate).withColumn("balances", folded)
 
 
 def _periods(df: DataFrame) -> Column:
@@ -175,10 +177,14 @@ def _cell(c: Column) -> Column:
     return F.concat(F.lit("<td>"), c, F.lit("</td>"))
 
 
-def statements_from_balances(
+def statement_html(
     balanced: DataFrame, title: str = STATEMENT_TITLE, headings: tuple[str, ...] = STATEMENT_HEADINGS
-) -> DataFrame:
-    """One HTML statement per loan, rendered from its own row (no shuffle, no sort)."""
+) -> Column:
+    """The HTML statement of a ``with_balances`` row, as a column expression.
+
+    Rendered from the row's own balance array: no shuffle and no sort, and
+    periods come out in order because the array is in order.
+    """
     before, after = statement_frame(title, headings)
     pay = F.col("payment_units")
 
@@ -191,7 +197,14 @@ def statements_from_balances(
         return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))
 
     rows = F.array_join(F.transform(_periods(balanced), row), "")
-    return balanced.select("loan_id", F.concat(F.lit(before), rows, F.lit(after)).alias("html"))
+    return F.concat(F.lit(before), rows, F.lit(after))
+
+
+def statements_from_balances(
+    balanced: DataFrame, title: str = STATEMENT_TITLE, headings: tuple[str, ...] = STATEMENT_HEADINGS
+) -> DataFrame:
+    """One HTML statement per loan from ``with_balances`` output."""
+    return balanced.select("loan_id", statement_html(balanced, title, headings).alias("html"))
 
 
 def loan_statements(
@@ -233,15 +246,18 @@ def statement_outbox(loans: DataFrame, statements: DataFrame, subject: str) -> D
     )
 
 
-def outbox_from_balances(balanced: DataFrame, subject: str, **statement_args) -> DataFrame:
-    """Outbox rows straight from ``with_balances`` output, one pass, no join."""
-    addressed = balanced.where(F.col("email").isNotNull())
-    rendered = statements_from_balances(addressed.select("loan_id", "start_date", "payment_units", "term_months", "balances", "email"), **statement_args)
-    return rendered.join(addressed.select("loan_id", "email"), "loan_id").select(
+def outbox_from_balances(
+    balanced: DataFrame,
+    subject: str,
+    title: str = STATEMENT_TITLE,
+    headings: tuple[str, ...] = STATEMENT_HEADINGS,
+) -> DataFrame:
+    """Outbox rows straight from ``with_balances`` output: a projection, no join."""
+    return balanced.where(F.col("email").isNotNull()).select(
         "loan_id",
         F.col("email").alias("recipient"),
         F.lit(subject).alias("subject"),
-        F.col("html").alias("body"),
+        statement_html(balanced, title, headings).alias("body"),
         F.lit("HTML").alias("body_format"),
     )
 

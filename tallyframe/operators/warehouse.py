@@ -290,3 +290,67 @@ def order_reference_check(
     return checked.select("order_id", F.explode(problems).alias("_p")).select(
         "order_id", F.col("_p.problem").alias("problem"), F.col("_p.ref_id").alias("ref_id")
     )
+
+
+def order_fact_state(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per order with a header: its fact keys, line count and exact sums (no rounding yet).
+
+    Works on a batch or a stream of lines; sums of these rows over several
+    slices of the lines equal the rows computed over all of them.
+    """
+    price, qty, disc = F.col("unit_price"), F.col("quantity"), F.col("discount")
+    gross = line_gross(price, qty)
+    header_cols = headers.select(
+        "order_id", "customer_id", "employee_id", "shipper_id", F.col("order_date").alias("date_id"), "freight"
+    )
+    return lines.join(header_cols, "order_id").groupBy(
+        "order_id", "customer_id", "employee_id", "shipper_id", "date_id", "freight"
+    ).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(gross).cast("decimal(38,4)").alias("gross"),
+        F.sum(gross * disc).cast("decimal(38,8)").alias("discount"),
+        F.sum(line_subtotal(price, qty, disc)).cast("decimal(38,8)").alias("subtotal"),
+    )
+
+
+def fact_from_order_state(state: DataFrame) -> DataFrame:
+    """The order fact from ``order_fact_state`` rows: rounding only after all lines are summed."""
+    grouped = state.groupBy("customer_id", "employee_id", "shipper_id", "date_id", "freight").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("gross").alias("_g"),
+        F.sum("discount").alias("_d"),
+        F.sum("subtotal").alias("_s"),
+    )
+    sub = cents(F.col("_s"), 38)
+    return grouped.select(
+        "customer_id", "employee_id", "shipper_id", "date_id", "order_count", "line_count",
+        cents(F.col("_g"), 38).alias("gross_amount"),
+        cents(F.col("_d"), 38).alias("discount_amount"),
+        sub.alias("subtotal"),
+        "freight",
+        (sub + F.col("freight")).cast("decimal(38,4)").alias("total"),
+    )
+
+
+def order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """``order_fact_state`` rows for a batch of lines, summed per order before the header join."""
+    return _orders_with_totals(headers, lines).select(
+        "order_id", "customer_id", "employee_id", "shipper_id", "date_id", "freight", "line_count",
+        F.col("_gross").cast("decimal(38,4)").alias("gross"),
+        F.col("_discount").cast("decimal(38,8)").alias("discount"),
+        F.col("_subtotal").cast("decimal(38,8)").alias("subtotal"),
+    )
+
+
+def merge_order_totals(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add per-order sums of new lines to stored per-order sums (orders are keyed by id)."""
+    keys = ["order_id", "customer_id", "employee_id", "shipper_id", "date_id", "freight"]
+    both = state.unionByName(delta)
+    return both.groupBy("order_id").agg(
+        *[F.first(k, ignorenulls=True).alias(k) for k in keys[1:]],
+        F.sum("line_count").alias("line_count"),
+        F.sum("gross").cast("decimal(38,4)").alias("gross"),
+        F.sum("discount").cast("decimal(38,8)").alias("discount"),
+        F.sum("subtotal").cast("decimal(38,8)").alias("subtotal"),
+    )
