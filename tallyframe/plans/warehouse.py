@@ -128,7 +128,11 @@ def order_warehouse(
 
 
 def refresh_fact_incrementally(
-    headers: DataFrame, lines: DataFrame, cutoffs: Sequence[datetime], root: str
+    headers: DataFrame,
+    lines: DataFrame,
+    cutoffs: Sequence[datetime],
+    root: str,
+    max_runs: int | None = None,
 ) -> DataFrame:
     """Fold line slices into stored per-order sums, then merge changed fact groups.
 
@@ -138,6 +142,8 @@ def refresh_fact_incrementally(
     number of finished runs: a rerun skips them and a stopped run resumes at
     the first missing one, never adding a slice twice. Each run rewrites only
     the fact groups whose orders changed; the others are carried over.
+    ``max_runs`` bounds the runs done by one call; the next call continues.
+    Every call must pass the same cutoffs.
     """
     spark = lines.sparkSession
     state = VersionedTable(spark, f"{root}/order_totals", ORDER_TOTALS_SCHEMA)
@@ -146,7 +152,8 @@ def refresh_fact_incrementally(
     if len(fact.versions()) < len(state.versions()):
         # Stopped between the two commits of a run: bring the fact level with the sums.
         fact.commit(wh.fact_from_order_state(state.read()))
-    for run in range(len(state.versions()), len(bounds) - 1):
+    pending = range(len(state.versions()), len(bounds) - 1)
+    for run in pending[:max_runs] if max_runs is not None else pending:
         lo, hi = bounds[run], bounds[run + 1]
         window = F.lit(True)
         if lo is not None:

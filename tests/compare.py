@@ -62,3 +62,8 @@ def differences(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, show: i
             f"{len(only_right)} only in sql e.g. {only_right[:show]}"
         )
     return problems
+
+
+def sorted_rows(df: DataFrame) -> list[tuple]:
+    """All rows of ``df`` as tuples in a fixed order (NULLs sort first)."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is not None, repr(v)) for v in t))
