@@ -44,9 +44,24 @@ def loan_rejection(loans: DataFrame) -> DataFrame:
     return loans.withColumn("reason", reason)
 
 
+def _spread(loans: DataFrame) -> DataFrame:
+    """Hash-partition by loan id over the session's shuffle partitions.
+
+    Each loan's fold and statement are CPU work on a small row, so a
+    partition count chosen from bytes (adaptive coalescing) would put a
+    whole portfolio on a few cores. Copies of a request share its loan id,
+    so this partitioning also serves the de-duplication without a second
+    exchange.
+    """
+    spark = loans.sparkSession
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    count = int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
+    return loans.repartition(count, "loan_id")
+
+
 def distinct_loans(loans: DataFrame) -> DataFrame:
     """Loan requests with identical repeats removed."""
-    return loans.select(*LOAN_COLUMNS).distinct()
+    return _spread(loans.select(*LOAN_COLUMNS)).distinct()
 
 
 def valid_loans(loans: DataFrame, deduplicate: bool = True) -> DataFrame:

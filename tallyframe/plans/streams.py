@@ -71,6 +71,18 @@ def revenue_daily_windows(
     return jobs.daily_windows_from_state(state.read())
 
 
+def late_lines_watermark(
+    spark: SparkSession,
+    folder: str,
+    lateness_hours: int = 48,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    run = _run(spark, "late_lines_watermark", output)
+    jobs.late_lines_watermark(read_stream(spark, folder, "order_lines", max_files_per_trigger), run, lateness_hours)
+    return jobs.daily_totals_with_late_rows(spark, run)
+
+
 def loan_statement_stream(
     spark: SparkSession,
     folder: str,

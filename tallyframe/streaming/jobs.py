@@ -24,12 +24,14 @@ executor reaches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.functions.calendar import ts_literal
 from tallyframe.functions.money import line_discount, line_gross
 from tallyframe.operators import loans as loan_ops
 from tallyframe.operators.lines import LINE_COLUMNS, current_lines, order_customers
@@ -236,3 +238,98 @@ OUTBOX_SCHEMA = T.StructType(
         T.StructField("body_format", T.StringType()),
     ]
 )
+
+
+def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int = 48, available_now: bool = True):
+    """Daily line totals with a lateness limit; days are final once the watermark passes them.
+
+    Each micro-batch, in order:
+
+    1. Rows older than the watermark left by earlier batches are set aside in
+       ``late`` (they would change a day already final).
+    2. The other rows are summed per day into ``partials``.
+    3. The watermark moves to the newest ``modified_at`` seen minus the
+       lateness limit; days ending at or before it are summed from their
+       partials once and written to ``final``.
+    4. The new watermark is recorded in ``progress`` last.
+
+    Every write goes to a directory of its own batch id and is overwritten
+    on replay, and only earlier batches' records are read, so a batch that
+    is retried after a failure produces the same files.
+    """
+    root = run.sink
+    lateness = timedelta(hours=lateness_hours)
+
+    def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+            return None
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        progress = earlier(spark, f"{root}/progress", batch_id)
+        prior = progress.agg(F.max("watermark")).first()[0] if progress is not None else None
+        day = F.date_trunc("day", F.col("modified_at")).cast("timestamp_ntz")
+        is_late = F.col("modified_at") < ts_literal(prior) if prior is not None else F.lit(False)
+        tagged = batch.withColumn("_late", is_late)
+        tagged.where("_late").drop("_late").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+        on_time = tagged.where(~F.col("_late"))
+        on_time.groupBy(day.alias("day")).agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("line_total").cast("decimal(38,6)").alias("line_total_sum"),
+        ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+        newest = batch.agg(F.max("modified_at")).first()[0]
+        candidate = newest - lateness if newest is not None else None
+        watermark = max((w for w in (prior, candidate) if w is not None), default=None)
+        if watermark is not None:
+            done = earlier(spark, f"{root}/final", batch_id)
+            partials = spark.read.parquet(f"{root}/partials").where(F.col("batch_id") <= batch_id)
+            ready = partials.where(F.col("day") + F.expr("INTERVAL 1 DAY") <= ts_literal(watermark))
+            if done is not None:
+                ready = ready.join(done.select("day"), "day", "left_anti")
+            ready.groupBy("day").agg(
+                F.sum("line_count").cast("bigint").alias("line_count"),
+                F.sum("line_total_sum").cast("decimal(38,6)").alias("line_total_sum"),
+            ).write.mode("overwrite").parquet(f"{root}/final/batch_id={batch_id}")
+        spark.createDataFrame([(watermark,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(
+            f"{root}/progress/batch_id={batch_id}"
+        )
+
+    writer = lines.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(handle)
+    return _run(writer, available_now)
+
+
+def daily_totals_with_late_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Final and still-open days with their totals, and the rows set aside per day.
+
+    ``status`` is ``final`` for days the watermark has passed and ``open`` for
+    the rest; ``late_rows`` counts rows that arrived after their day closed.
+    """
+    root = run.sink
+    partials = spark.read.parquet(f"{root}/partials")
+    final = spark.read.parquet(f"{root}/final").drop("batch_id").withColumn("status", F.lit("final"))
+    open_days = (
+        partials.join(final.select("day"), "day", "left_anti")
+        .groupBy("day")
+        .agg(
+            F.sum("line_count").cast("bigint").alias("line_count"),
+            F.sum("line_total_sum").cast("decimal(38,6)").alias("line_total_sum"),
+        )
+        .withColumn("status", F.lit("open"))
+    )
+    late = (
+        spark.read.schema(SCHEMAS["order_lines"]).parquet(f"{root}/late")
+        .groupBy(F.date_trunc("day", "modified_at").cast("timestamp_ntz").alias("day"))
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+    days = final.unionByName(open_days)
+    return days.join(late, "day", "full").select(
+        F.col("day").alias("window_start"),
+        (F.col("day") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+        "line_total_sum",
+        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+        F.coalesce("status", F.lit("final")).alias("status"),
+    )

@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import sorted_rows
 
@@ -105,3 +106,18 @@ def test_loan_statement_stream_sends_each_loan_once(spark, tiny, scratch):
     got = spark.read.parquet(run.sink)
     assert rows(got) == rows(expected)
     assert got.count() == got.select("loan_id").distinct().count()
+
+
+def test_late_rows_are_set_aside_and_days_finalised_once(spark, tiny, scratch, feed):
+    files, folder = feed
+    run = jobs.StreamRun(f"{scratch}/late")
+    # newest rows first, so older files arrive after the watermark has moved past them
+    arrive(list(reversed(files)), folder, "order_lines")
+    jobs.late_lines_watermark(jobs.read_stream(spark, folder, "order_lines", 1), run, lateness_hours=24 * 30)
+    days = jobs.daily_totals_with_late_rows(spark, run)
+    total = Tables(spark, tiny).order_lines.count()
+    counted = days.agg(F.sum("line_count"), F.sum("late_rows")).first()
+    assert counted[0] + counted[1] == total
+    assert counted[1] > 0
+    assert days.count() == days.select("window_start").distinct().count()
+    assert {r.status for r in days.select("status").distinct().collect()} <= {"final", "open"}
