@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.calendar import date_literal
 from tallyframe.functions.text import folded_key, name_key
 from tallyframe.operators.lines import order_customers
-from tallyframe.operators.sales import order_sales
+from tallyframe.operators.sales import customer_month_sales, order_sales
 
 
 def monthly_customer_sketches(lines: DataFrame, headers: DataFrame, customers: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -97,20 +97,28 @@ def sampled_monthly_revenue(
     Each line is kept with probability ``fraction`` (Bernoulli sampling,
     seeded). The Horvitz-Thompson estimate of a month's net is Σ line_total /
     fraction over sampled joined lines, with variance (1 − f) / f² · Σ line_total².
-    Sampling happens in the scan, before any join or shuffle.
+    Sampling happens in the scan; sampled lines are summed per (month,
+    order) before the join to customers, so no order is joined line by line.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    joined = sample.join(order_customers(headers, customers), "order_id").where(
+    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed).where(
         F.col("line_total").isNotNull()
     )
     total = F.col("line_total").cast("double")
-    grouped = joined.groupBy(F.year("modified_at").alias("year"), F.month("modified_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("sample_rows"),
+    per_order = sample.groupBy(
+        F.year("modified_at").alias("year"), F.month("modified_at").alias("month"), "order_id"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.sum(total).alias("_s"),
         F.sum(total * total).alias("_s2"),
     )
+    joined = per_order.join(order_customers(headers, customers), "order_id")
+    grouped = joined.groupBy("year", "month").agg(
+        F.sum("_n").alias("sample_rows"),
+        F.sum("_s").alias("_s"),
+        F.sum("_s2").alias("_s2"),
+    )
     f = F.lit(float(fraction))
     std_err = F.sqrt((F.lit(1.0) - f) / (f * f) * F.col("_s2"))
     est = F.col("_s") / f
@@ -144,7 +152,7 @@ def revenue_forecast(
     """
     countries = customers.select("customer_id", folded_key(F.col("country")).alias("country_key"))
     monthly = (
-        order_sales(lines, headers)
+        customer_month_sales(lines, headers)
         .join(countries, "customer_id")
         .where(F.col("country_key").isNotNull())
         .groupBy("country_key", (F.col("year") * 12 + F.col("month") - 1).alias("t"))

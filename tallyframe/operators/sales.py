@@ -61,14 +61,28 @@ def revenue_by_customer_month(lines: DataFrame, headers: DataFrame) -> DataFrame
     )
 
 
+def customer_month_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per (customer, year, month): line rows, orders and exact net.
+
+    Reduces the order rows to at most one row per customer and month before
+    any join on customer id, so a customer with a large share of all orders
+    adds one row per month to that join, not one per order.
+    """
+    return order_sales(lines, headers).groupBy("customer_id", "year", "month").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("net").alias("net"),
+    )
+
+
 def revenue_by_country_month(lines: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Net sales per customer country spelling (case and edge spaces folded) and month."""
     countries = customers.select("customer_id", folded_key(F.col("country")).alias("country_key"))
-    sales = order_sales(lines, headers).join(countries, "customer_id", "left")
+    sales = customer_month_sales(lines, headers).join(countries, "customer_id", "left")
     return sales.groupBy("country_key", "year", "month").agg(
         F.sum("lines").alias("line_count"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.sum("orders").alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
         _net(),
     )
 

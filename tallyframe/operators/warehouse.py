@@ -271,17 +271,27 @@ def order_calendar(headers: DataFrame) -> DataFrame:
 def order_reference_check(
     headers: DataFrame, customers: DataFrame, employees: DataFrame, shippers: DataFrame
 ) -> DataFrame:
-    """One row per order header and broken customer, employee or shipper reference."""
+    """One row per order header and broken customer, employee or shipper reference.
+
+    Each reference is checked on its distinct ids first (aggregated
+    map-side), and only the ids that resolve to nothing are joined back to
+    the headers, so a customer with a large share of all orders never meets
+    the customer table row by row.
+    """
     checked = headers.select("order_id", "customer_id", "employee_id", "shipper_id")
     for ref, table in (("customer_id", customers), ("employee_id", employees), ("shipper_id", shippers)):
-        flag = f"_{ref}_known"
-        checked = checked.join(table.select(ref).withColumn(flag, F.lit(True)), ref, "left")
+        unknown = (
+            headers.select(ref).where(F.col(ref).isNotNull()).distinct()
+            .join(table.select(ref), ref, "left_anti")
+            .withColumn(f"_{ref}_unknown", F.lit(True))
+        )
+        checked = checked.join(unknown, ref, "left")
 
     def problem(ref: str, name: str) -> F.Column:
-        known = F.col(f"_{ref}_known").isNotNull()
-        return F.when(F.col(ref).isNull(), F.struct(F.lit(f"missing_{name}").alias("problem"), F.lit(None).cast("bigint").alias("ref_id"))).when(
-            ~known, F.struct(F.lit(f"unknown_{name}").alias("problem"), F.col(ref).alias("ref_id"))
-        )
+        unknown = F.col(f"_{ref}_unknown").isNotNull()
+        missing = F.struct(F.lit(f"missing_{name}").alias("problem"), F.lit(None).cast("bigint").alias("ref_id"))
+        broken = F.struct(F.lit(f"unknown_{name}").alias("problem"), F.col(ref).alias("ref_id"))
+        return F.when(F.col(ref).isNull(), missing).when(unknown, broken)
 
     problems = F.filter(
         F.array(problem("customer_id", "customer"), problem("employee_id", "employee"), problem("shipper_id", "shipper")),
