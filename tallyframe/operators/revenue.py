@@ -57,6 +57,34 @@ def _resolve(per_order: DataFrame, headers: DataFrame, customers: DataFrame) ->
     return per_order.join(order_customers(headers, customers), "order_id", "left")
 
 
+def month_lines(lines: DataFrame, as_of: datetime, years_back: int = 0) -> DataFrame:
+    """Line rows modified in the month of ``as_of`` shifted back ``years_back`` years.
+
+    A half-open range on ``modified_at``, which the Parquet scan receives as
+    pushed filters (``year()``/``month()`` predicates would not push down).
+    """
+    start, nxt = month_bounds(shift_years(as_of, -years_back))
+    return lines.where((F.col("modified_at") >= ts_literal(start)) & (F.col("modified_at") < ts_literal(nxt)))
+
+
+def discounted_lines(lines: DataFrame) -> DataFrame:
+    """Rows with a discount that is neither zero nor NULL."""
+    return lines.where(F.col("discount") != 0)
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """One row of totals over all line rows, also for an empty input."""
+    price, qty, disc = F.col("unit_price"), F.col("quantity"), F.col("discount")
+    return lines.agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(disc != 0).alias("discounted_line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum(line_gross(price, qty)).cast("decimal(38,4)").alias("gross_amount"),
+        F.sum(line_discount(price, qty, disc)).cast("decimal(38,4)").alias("discount_amount"),
+        F.round(F.sum("line_total"), 4).cast("decimal(38,4)").alias("net_amount"),
+    )
+
+
 def monthly_revenue(
     lines: DataFrame,
     headers: DataFrame,
@@ -71,11 +99,8 @@ def monthly_revenue(
     amounts and zero counts.
     """
     snapshot_at = shift_years(as_of, -years_back)
-    start, nxt = month_bounds(snapshot_at)
-    month_lines = lines.where(
-        (F.col("modified_at") >= ts_literal(start)) & (F.col("modified_at") < ts_literal(nxt))
-    )
-    per_order = _per_order(month_lines, [])
+    start, _ = month_bounds(snapshot_at)
+    per_order = _per_order(month_lines(lines, as_of, years_back), [])
     resolved = _resolve(per_order, headers, customers)
     any_line = F.count(F.lit(1)) > 0
     row = resolved.agg(

@@ -123,6 +123,22 @@ def fact_orders_by_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def order_detail(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line row with its order header's keys: the one-to-many header-to-line join.
+
+    A row-level join, so an order with very many lines is one hot key; the
+    sort-merge join relies on adaptive execution splitting that partition.
+    Jobs that only need per-order sums use ``order_line_totals`` first.
+    """
+    header_cols = headers.select(
+        "order_id", "customer_id", "employee_id", "shipper_id", "order_date", "freight"
+    )
+    return header_cols.join(lines, "order_id").select(
+        "order_id", "customer_id", "employee_id", "shipper_id", "order_date", "freight",
+        "line_id", "product_id", "unit_price", "quantity", "discount", "modified_at",
+    )
+
+
 def fact_merge_gaps(fact: DataFrame) -> DataFrame:
     """Fact rows merging several orders, with the freight the merge leaves out."""
     all_orders = (F.col("freight") * F.col("order_count")).cast("decimal(38,4)")

@@ -15,6 +15,11 @@ from tallyframe.sources.storage import VersionedTable, run_folder, write_once
 from tallyframe.sources.tables import ORDER_LINES, Tables, read_checked
 
 
+def order_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The order line table as stored, read with its declared schema."""
+    return Tables(spark, folder).order_lines
+
+
 def distinct_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_ops.distinct_lines(Tables(spark, folder).order_lines)
 
@@ -102,6 +107,8 @@ def order_lines_upsert(
     return upsert_current_lines(target, lines.where(~before))
 
 
+ORDER_LINES_SCAN_SQL = "SELECT * FROM order_lines"
+
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 
 CURRENT_ORDER_LINES_SQL = CURRENT_LINES_SQL

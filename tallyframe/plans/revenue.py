@@ -44,6 +44,23 @@ def revenue_history_current(
     return revenue_ops.revenue_history_current(t.order_lines, t.order_headers, t.customers, as_of, source)
 
 
+def month_lines(
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
+    return revenue_ops.month_lines(Tables(spark, folder).order_lines, as_of, years_back)
+
+
+def discounted_month_lines(
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
+    lines = Tables(spark, folder).order_lines
+    return revenue_ops.discounted_lines(revenue_ops.month_lines(lines, as_of, years_back))
+
+
+def line_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_ops.line_totals(Tables(spark, folder).order_lines)
+
+
 def line_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return line_ops.line_amounts(Tables(spark, folder).order_lines)
 
@@ -134,6 +151,25 @@ REVENUE_HISTORY_SQL = revenue_history_sql(HISTORY_AS_OF, SOURCE)
 
 REVENUE_HISTORY_CURRENT_SQL = revenue_history_sql(HISTORY_AS_OF, SOURCE, f"({CURRENT_LINES_SQL})")
 
+_REPORT_START, _REPORT_END = month_bounds(shift_years(REPORT_AS_OF, -YEARS_BACK))
+
+MONTH_LINES_SQL = f"""
+SELECT * FROM order_lines
+WHERE modified_at >= TIMESTAMP '{_REPORT_START}' AND modified_at < TIMESTAMP '{_REPORT_END}'
+"""
+
+DISCOUNTED_MONTH_LINES_SQL = f"SELECT * FROM ({MONTH_LINES_SQL}) WHERE discount <> 0"
+
+LINE_TOTALS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS line_count,
+  CAST(count(*) FILTER (WHERE discount <> 0) AS BIGINT) AS discounted_line_count,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+  CAST(sum(unit_price * quantity) AS DECIMAL(38,4)) AS gross_amount,
+  CAST(sum(round(unit_price * quantity * discount, 4)) AS DECIMAL(38,4)) AS discount_amount,
+  CAST(round(sum(line_total), 4) AS DECIMAL(38,4)) AS net_amount
+FROM order_lines
+"""
+
 LINE_AMOUNTS_SQL = """
 SELECT line_id, order_id, modified_at,
   CAST(unit_price * quantity AS DECIMAL(38,4)) AS gross_amount,

@@ -13,7 +13,7 @@ from tallyframe.functions.calendar import ts_literal
 from tallyframe.operators import warehouse as wh
 from tallyframe.plans.defaults import FACT_CUTOFFS, WAREHOUSE_DATABASE
 from tallyframe.plans.sales import EMPLOYEE_REGIONS_CTE
-from tallyframe.sources.storage import VersionedTable, run_folder
+from tallyframe.sources.storage import VersionedTable, run_folder, write_once
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.warehouse import publish_star_schema
 
@@ -82,6 +82,11 @@ def fact_orders_by_order(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact_orders_by_order(t.order_headers, t.order_lines)
 
 
+def order_detail_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return wh.order_detail(t.order_headers, t.order_lines)
+
+
 def fact_merge_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return wh.fact_merge_gaps(wh.fact_orders(t.order_headers, t.order_lines))
@@ -137,7 +142,8 @@ def refresh_fact_incrementally(
     """Fold line slices into stored per-order sums, then merge changed fact groups.
 
     Run k takes the lines with modified_at in [cutoff k−1, cutoff k) (the last
-    run takes the rest). The per-order sums after run k are stored as version
+    run takes the rest); its per-order sums are written to ``consumed/run-k``
+    as the record of what it read. The per-order sums after run k are stored as version
     k of ``{root}/order_totals``, so the number of committed versions is the
     number of finished runs: a rerun skips them and a stopped run resumes at
     the first missing one, never adding a slice twice. Each run rewrites only
@@ -160,7 +166,10 @@ def refresh_fact_incrementally(
             window = window & (F.col("modified_at") >= ts_literal(lo))
         if hi is not None:
             window = window & (F.col("modified_at") < ts_literal(hi))
-        delta = wh.order_totals(headers, lines.where(window))
+        # The run's per-order sums, written once: the record of what this run consumed.
+        delta_path = f"{root}/consumed/run-{run:05d}"
+        write_once(wh.order_totals(headers, lines.where(window)), delta_path)
+        delta = spark.read.schema(ORDER_TOTALS_SCHEMA).parquet(delta_path)
         state.commit(wh.merge_order_totals(state.read(), delta))
         changed = delta.select(*wh.FACT_KEYS).distinct()
         totals = state.read()
@@ -247,6 +256,12 @@ FROM order_headers h JOIN order_lines l ON l.order_id = h.order_id
 GROUP BY h.order_id, h.customer_id, h.employee_id, h.shipper_id, h.order_date, h.freight
 """
 
+ORDER_DETAIL_ROWS_SQL = """
+SELECT h.order_id, h.customer_id, h.employee_id, h.shipper_id, h.order_date, h.freight,
+  l.line_id, l.product_id, l.unit_price, l.quantity, l.discount, l.modified_at
+FROM order_headers h JOIN order_lines l ON l.order_id = h.order_id
+"""
+
 FACT_MERGE_GAPS_SQL = f"""
 WITH f AS ({FACT_ORDERS_SQL})
 SELECT customer_id, employee_id, shipper_id, date_id, freight, order_count,
