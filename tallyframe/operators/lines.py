@@ -8,9 +8,8 @@ distinct row.
 One order (a blanket order) can carry a large share of all lines. Operators
 that only need per-order facts aggregate lines by order first, which Spark does
 map-side before the shuffle, so the hot order never lands whole in one task.
-Operators that must return individual lines join them to headers with a plain
-equi-join and leave the hot key to adaptive execution's skew-join splitting
-(``spark.sql.adaptive.skewJoin.enabled``).
+Operators that must return individual lines join them to headers with
+``join_lookup``, which spreads the rows of such hot orders over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendar import whole_days
 from tallyframe.functions.money import line_discount, line_gross, line_net
+from tallyframe.operators.joins import join_lookup
 
 LINE_COLUMNS = [
     "line_id", "order_id", "product_id", "unit_price",
@@ -73,7 +73,8 @@ def order_customers(headers: DataFrame, customers: DataFrame) -> DataFrame:
 
 def line_customers(lines: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines that reach a customer through their order header, with that customer."""
-    return lines.join(order_customers(headers, customers), "order_id").select(
+    rows = lines.select("line_id", "order_id", "modified_at", "line_total")
+    return join_lookup(rows, order_customers(headers, customers), "order_id").select(
         "line_id", "order_id", "customer_id", "modified_at", "line_total"
     )
 
@@ -99,7 +100,8 @@ def orphan_lines(lines: DataFrame, headers: DataFrame, customers: DataFrame) ->
             .alias("reason"),
         )
     )
-    return lines.join(failing, "order_id").select("line_id", "order_id", "modified_at", "reason")
+    rows = lines.select("line_id", "order_id", "modified_at")
+    return join_lookup(rows, failing, "order_id").select("line_id", "order_id", "modified_at", "reason")
 
 
 def key_violations(rows: DataFrame, key: str, columns: list[str], versions: str | None = None) -> DataFrame:
@@ -175,7 +177,7 @@ def late_line_changes(lines: DataFrame, headers: DataFrame, min_days: int = 30)
     """Distinct line rows written at least ``min_days`` whole days after their order date."""
     dated = headers.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
     rows = distinct_lines(lines).select("line_id", "order_id", "modified_at")
-    joined = rows.join(dated, "order_id").withColumn(
+    joined = join_lookup(rows, dated, "order_id").withColumn(
         "days_late", whole_days(F.col("order_date"), F.col("modified_at"))
     )
     months_apart = (F.year("modified_at") * 12 + F.month("modified_at")) - (

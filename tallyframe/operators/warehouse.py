@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendar import day_name, month_name, whole_days
 from tallyframe.functions.money import cents, line_gross, line_subtotal
+from tallyframe.operators.joins import join_lookup
 
 FACT_KEYS = ["customer_id", "employee_id", "shipper_id", "date_id", "freight"]
 FACT_COLUMNS = [
@@ -126,14 +127,15 @@ def fact_orders_by_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def order_detail(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line row with its order header's keys: the one-to-many header-to-line join.
 
-    A row-level join, so an order with very many lines is one hot key; the
-    sort-merge join relies on adaptive execution splitting that partition.
-    Jobs that only need per-order sums use ``order_line_totals`` first.
+    A row-level join, so an order with very many lines is a hot key;
+    ``join_lookup`` spreads its lines over many tasks. Jobs that only need
+    per-order sums use ``order_line_totals`` first instead.
     """
     header_cols = headers.select(
         "order_id", "customer_id", "employee_id", "shipper_id", "order_date", "freight"
     )
-    return header_cols.join(lines, "order_id").select(
+    rows = lines.select("order_id", "line_id", "product_id", "unit_price", "quantity", "discount", "modified_at")
+    return join_lookup(rows, header_cols, "order_id").select(
         "order_id", "customer_id", "employee_id", "shipper_id", "order_date", "freight",
         "line_id", "product_id", "unit_price", "quantity", "discount", "modified_at",
     )
