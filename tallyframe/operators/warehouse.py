@@ -20,10 +20,6 @@ from tallyframe.functions.money import cents, line_gross, line_subtotal
 from tallyframe.operators.joins import join_lookup
 
 FACT_KEYS = ["customer_id", "employee_id", "shipper_id", "date_id", "freight"]
-FACT_COLUMNS = [
-    "customer_id", "employee_id", "shipper_id", "date_id", "order_count", "line_count",
-    "gross_amount", "discount_amount", "subtotal", "freight", "total",
-]
 
 
 def dim_shipper(shippers: DataFrame) -> DataFrame:
