@@ -182,7 +182,7 @@ def statement_frame(title: str = STATEMENT_TITLE, headings: tuple[str, ...] = ST
     t = html.escape(title)
     head = "".join(f"<th>{html.escape(h)}</th>" for h in headings)
     before = (
-        f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>{t}</title>'
+        f'<!DOCTYPE html><html><head><meta charset="utf-8"/><title>{t}</title>'
         f"<style>{STATEMENT_STYLE}</style></head><body><h3>{t}</h3><table><tr>{head}</tr>"
     )
     return before, "</table></body></html>"
@@ -412,7 +412,11 @@ def implied_annual_rate(loans: DataFrame, iterations: int = 80) -> DataFrame:
 
 
 def recipient_check(loans: DataFrame) -> DataFrame:
-    """Normalised statement recipients and whether each can be delivered."""
+    """Normalised statement recipients and whether each can be delivered.
+
+    Valid: exactly one '@' with something before it, no white space, and a
+    domain with a '.' somewhere other than its first or last character.
+    """
     rows = distinct_loans(loans).where(F.col("email").isNotNull())
     normalized = F.lower(strip_space(F.col("email")))
     domain = F.substring_index(F.col("normalized"), "@", -1)
@@ -420,10 +424,7 @@ def recipient_check(loans: DataFrame) -> DataFrame:
         (F.size(F.split(F.col("normalized"), "@", -1)) == 2)
         & (F.locate("@", F.col("normalized")) > 1)
         & ~F.col("normalized").rlike(SPACE_CLASS)
-        & F.col("normalized").contains("@")
-        & (F.locate(".", domain) > 0)
-        & ~domain.startswith(".")
-        & ~domain.endswith(".")
+        & domain.rlike(r"^.+[.].+$")
     )
     return rows.select("loan_id", "email", normalized.alias("normalized")).withColumn("is_valid", valid)
 

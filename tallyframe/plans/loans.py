@@ -260,9 +260,7 @@ SELECT loan_id, email, normalized,
   (length(normalized) - length(replace(normalized, '@', '')) = 1
    AND strpos(normalized, '@') > 1
    AND NOT regexp_matches(normalized, '[ \\t\\n\\r\\f\\x0B]')
-   AND strpos(split_part(normalized, '@', 2), '.') > 0
-   AND NOT starts_with(split_part(normalized, '@', 2), '.')
-   AND NOT ends_with(split_part(normalized, '@', 2), '.')) AS is_valid
+   AND regexp_matches(split_part(normalized, '@', 2), '^.+[.].+$')) AS is_valid
 FROM n
 """
 

@@ -128,7 +128,8 @@ def test_quarantine_and_payments_partition_loans(spark, odd):
 def test_recipient_check_ignores_case_and_edge_spaces(spark):
     # made-up addresses for the test
     loans = spark.createDataFrame(
-        [(1, " Ann@Example.COM "), (2, "ann@example.com"), (3, "a b@x.org"), (4, "@x.org"), (5, "a@x."), (6, "a@@x.org")],
+        [(1, " Ann@Example.COM "), (2, "ann@example.com"), (3, "a b@x.org"), (4, "@x.org"), (5, "a@x."),
+         (6, "a@@x.org"), (7, "a@.org"), (8, "a@x.y."), (9, "a@xorg")],
         "loan_id bigint, email string",
     ).select(
         "loan_id", F.lit(None).cast("bigint").alias("customer_id"), F.lit(None).cast("decimal(19,4)").alias("amount"),
@@ -137,4 +138,5 @@ def test_recipient_check_ignores_case_and_edge_spaces(spark):
     )
     checked = {r.loan_id: (r.normalized, r.is_valid) for r in loan_ops.recipient_check(loans).collect()}
     assert checked[1] == checked[2] == ("ann@example.com", True)
-    assert [checked[i][1] for i in (3, 4, 5, 6)] == [False, False, False, False]
+    assert [checked[i][1] for i in (3, 4, 5, 6, 7, 9)] == [False] * 6
+    assert checked[8][1] is True  # a dot inside the domain, whatever its ends

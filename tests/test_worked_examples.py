@@ -144,9 +144,11 @@ def test_statement_is_well_formed_and_ordered(spark):
     import xml.etree.ElementTree as ET
 
     html = loan_ops.loan_statements(loans_frame(spark, [("1400", 15.0, 12)])).first().html
-    body = html.split("<body>", 1)[1].split("</body>", 1)[0]
-    table = ET.fromstring(body[body.index("<table>"):])
-    rows = table.findall("tr")
+    document = ET.fromstring(html)
+    assert document.find("head/title").text == loan_ops.STATEMENT_TITLE
+    tables = document.findall(".//table")
+    assert len(tables) == 1
+    rows = tables[0].findall("tr")
     assert [th.text for th in rows[0].findall("th")] == list(loan_ops.STATEMENT_HEADINGS)
     cells = [[td.text for td in tr.findall("td")] for tr in rows[1:]]
     assert [tuple([int(c[0])] + c[1:]) for c in cells] == FIRST_LOAN
