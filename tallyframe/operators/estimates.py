@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendar import date_literal
 from tallyframe.functions.text import folded_key, name_key
+from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.lines import order_customers
 from tallyframe.operators.sales import customer_month_sales, order_sales
 
@@ -268,8 +269,8 @@ def customer_name_duplicates(customers: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("group_size"),
         F.min("customer_id").alias("canonical_id"),
     )
-    return (
-        keyed.join(groups.where(F.col("group_size") >= 2), "name_key")
-        .select("customer_id", "company_name", "name_key", "group_size", "canonical_id")
+    shared = groups.where(F.col("group_size") >= 2)
+    return join_lookup(keyed, shared, "name_key", spread_by=["customer_id"]).select(
+        "customer_id", "company_name", "name_key", "group_size", "canonical_id"
     )
 

@@ -100,10 +100,16 @@ def revenue_by_region_month(
         .select("employee_id", strip_space(F.col("region")).alias("region"))
         .distinct()
     )
-    sales = order_sales(lines, headers).join(names, "employee_id", "left")
+    # Each order has one employee, so per-employee order counts add up to distinct orders.
+    per_employee = order_sales(lines, headers).groupBy("employee_id", "year", "month").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("net").alias("net"),
+    )
+    sales = per_employee.join(names, "employee_id", "left")
     return sales.groupBy("region", "year", "month").agg(
         F.sum("lines").alias("line_count"),
-        F.count(F.lit(1)).alias("order_count"),
+        F.sum("orders").alias("order_count"),
         _net(),
     )
 
