@@ -55,6 +55,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (``_SUCCESS`` exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -36,7 +36,7 @@ from tallyframe.functions.money import line_discount, line_gross
 from tallyframe.operators import loans as loan_ops
 from tallyframe.operators.lines import LINE_COLUMNS, current_lines, order_customers
 from tallyframe.operators.warehouse import order_fact_state
-from tallyframe.sources.storage import VersionedTable
+from tallyframe.sources.storage import VersionedTable, is_directory, path_exists
 from tallyframe.sources.tables import SCHEMAS, table_path
 
 
@@ -50,10 +50,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -261,13 +258,18 @@ def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int =
     lateness = timedelta(hours=lateness_hours)
 
     def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        if not path_exists(spark, path):
             return None
         return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         progress = earlier(spark, f"{root}/progress", batch_id)
         prior = progress.agg(F.max("watermark")).first()[0] if progress is not None else None
