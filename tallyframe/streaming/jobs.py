@@ -96,7 +96,12 @@ def _upsert_sink(df: DataFrame, run: StreamRun, keys: list[str], available_now:
     sink = VersionedTable(df.sparkSession, run.sink, df.schema)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(sink, batch, keys)
+        # The batch is read twice (anti-join and union); keep one computation of it.
+        batch = batch.persist()
+        try:
+            upsert(sink, batch, keys)
+        finally:
+            batch.unpersist()
 
     writer = (
         df.writeStream.outputMode("update")
