@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import sorted_rows
@@ -14,7 +15,7 @@ from tallyframe.operators import revenue as rev
 from tallyframe.operators import warehouse as wh
 from tallyframe.plans import lines as line_plans
 from tallyframe.plans import warehouse as warehouse_plans
-from tallyframe.sources.tables import Tables
+from tallyframe.sources.tables import SchemaMismatch, Tables
 
 
 def rows(df):
@@ -140,3 +141,12 @@ def test_recipient_check_ignores_case_and_edge_spaces(spark):
     assert checked[1] == checked[2] == ("ann@example.com", True)
     assert [checked[i][1] for i in (3, 4, 5, 6, 7, 9)] == [False] * 6
     assert checked[8][1] is True  # a dot inside the domain, whatever its ends
+
+
+def test_ingest_refuses_a_feed_with_other_types(spark, tiny, scratch):
+    folder = f"{scratch}/feed"
+    Tables(spark, tiny).order_lines.withColumn("quantity", F.col("quantity").cast("int")).write.parquet(
+        f"{folder}/order_lines.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        line_plans.order_lines_ingest(spark, folder, f"{scratch}/out")
