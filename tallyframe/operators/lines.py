@@ -194,14 +194,19 @@ def late_line_changes(lines: DataFrame, headers: DataFrame, min_days: int = 30)
 
 
 def line_change_history(lines: DataFrame) -> DataFrame:
-    """First against latest version of every line that has two or more versions."""
+    """First against latest version of every line that has two or more versions.
+
+    Repeats are folded into one row per (line, modified_at) first; rows equal
+    in both are copies, so any of them carries the version's values.
+    """
     values = F.struct("quantity", "discount", "line_total")
-    per_line = lines.groupBy("line_id").agg(
+    versions = lines.groupBy("line_id", "modified_at").agg(F.first(values).alias("_values"))
+    per_line = versions.groupBy("line_id").agg(
         F.min("modified_at").alias("first_at"),
         F.max("modified_at").alias("last_at"),
-        F.count_distinct("modified_at").alias("version_count"),
-        F.min_by(values, F.col("modified_at")).alias("_first"),
-        F.max_by(values, F.col("modified_at")).alias("_last"),
+        F.count(F.lit(1)).alias("version_count"),
+        F.min_by("_values", F.col("modified_at")).alias("_first"),
+        F.max_by("_values", F.col("modified_at")).alias("_last"),
     )
     return per_line.where(F.col("version_count") >= 2).select(
         "line_id",

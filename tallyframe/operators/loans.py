@@ -315,14 +315,20 @@ def loan_residuals(loans: DataFrame) -> DataFrame:
 
 def loan_cashflow_by_month(schedule: DataFrame) -> DataFrame:
     """Payments due per calendar month over all schedules, split into interest and principal."""
-    return schedule.groupBy(
-        F.year("payment_date").alias("year"), F.month("payment_date").alias("month")
+    per_loan = schedule.groupBy(
+        F.year("payment_date").alias("year"), F.month("payment_date").alias("month"), "loan_id"
     ).agg(
-        F.count(F.lit(1)).alias("payment_count"),
-        F.count_distinct("loan_id").alias("loan_count"),
-        F.sum("payment").cast("decimal(38,2)").alias("payments"),
-        F.sum("interest").cast("decimal(38,2)").alias("interest"),
-        F.sum("principal_paid").cast("decimal(38,2)").alias("principal"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("payment").alias("_pay"),
+        F.sum("interest").alias("_int"),
+        F.sum("principal_paid").alias("_prin"),
+    )
+    return per_loan.groupBy("year", "month").agg(
+        F.sum("_n").alias("payment_count"),
+        F.count(F.lit(1)).alias("loan_count"),
+        F.sum("_pay").cast("decimal(38,2)").alias("payments"),
+        F.sum("_int").cast("decimal(38,2)").alias("interest"),
+        F.sum("_prin").cast("decimal(38,2)").alias("principal"),
     )
 
 

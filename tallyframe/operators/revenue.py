@@ -8,7 +8,8 @@ discounted-line count covers every line of the month.
 Plan shape: lines are first summed per (month, order) — a map-side partial
 aggregate, so the blanket order that carries a tenth of all lines shuffles a
 handful of rows — then joined to the (order, customer) pairs that resolve,
-then reduced per month. A single month is selected with a half-open range on
+summed per (month, customer) and reduced per month, where the distinct
+customer count is a plain count. A single month is selected with a half-open range on
 ``modified_at``, which Parquet can push down, instead of ``year()``/``month()``
 predicates, which it cannot.
 """
@@ -41,7 +42,24 @@ def _per_order(lines: DataFrame, keys: list[Column]) -> DataFrame:
     )
 
 
-def _measures(per_order: DataFrame, headers: DataFrame, customers: DataFrame) -> list[Column]:
+def _per_customer(per_order: DataFrame, headers: DataFrame, customers: DataFrame, keys: list[str]) -> DataFrame:
+    """Per-order sums resolved to their customer and summed per (keys, customer).
+
+    Lines whose order or customer is unknown form the NULL customer's row.
+    Summing per customer first gives the distinct customer count as a plain
+    count in the next step, instead of a distinct aggregate beside the sums.
+    """
+    resolved = per_order.join(order_customers(headers, customers), "order_id", "left")
+    return resolved.groupBy(*keys, "customer_id").agg(
+        F.sum("_lines").alias("_lines"),
+        F.sum("_discounted").alias("_discounted"),
+        F.sum("_gross").alias("_gross"),
+        F.sum("_discount").alias("_discount"),
+        F.sum("_net").alias("_net"),
+    )
+
+
+def _measures() -> list[Column]:
     joined = F.col("customer_id").isNotNull()
     return [
         F.sum(F.when(joined, F.col("_gross"))).cast("decimal(38,4)").alias("gross_amount"),
@@ -49,14 +67,10 @@ def _measures(per_order: DataFrame, headers: DataFrame, customers: DataFrame) ->
         F.round(F.sum(F.when(joined, F.col("_net"))), 4).cast("decimal(38,4)").alias("net_amount"),
         F.coalesce(F.sum(F.when(joined, F.col("_lines"))), F.lit(0)).cast("bigint").alias("line_count"),
         F.coalesce(F.sum("_discounted"), F.lit(0)).cast("bigint").alias("discounted_line_count"),
-        F.count_distinct(F.when(joined, F.col("customer_id"))).alias("customer_count"),
+        F.count("customer_id").alias("customer_count"),
     ]
 
 
-def _resolve(per_order: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
-    return per_order.join(order_customers(headers, customers), "order_id", "left")
-
-
 def month_lines(lines: DataFrame, as_of: datetime, years_back: int = 0) -> DataFrame:
     """Line rows modified in the month of ``as_of`` shifted back ``years_back`` years.
 
@@ -101,12 +115,11 @@ def monthly_revenue(
     snapshot_at = shift_years(as_of, -years_back)
     start, _ = month_bounds(snapshot_at)
     per_order = _per_order(month_lines(lines, as_of, years_back), [])
-    resolved = _resolve(per_order, headers, customers)
     any_line = F.count(F.lit(1)) > 0
-    row = resolved.agg(
+    row = _per_customer(per_order, headers, customers, []).agg(
         F.when(any_line, F.lit(start.year)).alias("year"),
         F.when(any_line, F.lit(start.month)).alias("month"),
-        *_measures(per_order, headers, customers),
+        *_measures(),
     )
     return row.select(
         ts_literal(snapshot_at).alias("snapshot_at"),
@@ -126,8 +139,9 @@ def revenue_history(
     """
     keys = [F.year("modified_at").alias("year"), F.month("modified_at").alias("month")]
     per_order = _per_order(lines, keys)
-    resolved = _resolve(per_order, headers, customers)
-    grouped = resolved.groupBy("year", "month").agg(*_measures(per_order, headers, customers))
+    grouped = _per_customer(per_order, headers, customers, ["year", "month"]).groupBy("year", "month").agg(
+        *_measures()
+    )
     return grouped.select(
         ts_literal(as_of).alias("snapshot_at"),
         F.lit(source).alias("source"),

@@ -125,9 +125,14 @@ def revenue_by_shipper_month(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def revenue_by_employee_year(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return order_sales(lines, headers).groupBy("employee_id", "year").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    """Orders, customers served and net per employee and year (customers counted per group first)."""
+    per_customer = order_sales(lines, headers).groupBy("employee_id", "year", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("net").alias("net"),
+    )
+    return per_customer.groupBy("employee_id", "year").agg(
+        F.sum("orders").alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
         _net(),
     )
 
@@ -261,11 +266,16 @@ def customer_rfm(lines: DataFrame, headers: DataFrame, as_of: date) -> DataFrame
 def customer_activity_span(headers: DataFrame) -> DataFrame:
     """First and last order, order count, active months and mean gap per customer."""
     dated = headers.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    grouped = dated.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct(month_index(F.col("order_date"))).alias("active_months"),
+    per_month = dated.groupBy("customer_id", month_index(F.col("order_date")).alias("_m")).agg(
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+        F.count(F.lit(1)).alias("_orders"),
+    )
+    grouped = per_month.groupBy("customer_id").agg(
+        F.min("_first").alias("first_order"),
+        F.max("_last").alias("last_order"),
+        F.sum("_orders").alias("order_count"),
+        F.count(F.lit(1)).alias("active_months"),
     )
     span_days = F.floor(
         F.timestamp_diff("MICROSECOND", F.col("first_order"), F.col("last_order")) / F.lit(86_400_000_000)

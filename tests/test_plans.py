@@ -55,3 +55,14 @@ def test_fact_joins_headers_after_summing_lines(spark, tiny):
     plan = warehouse.fact_orders(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [order_id" in plan[join_at:]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        revenue.monthly_revenue, revenue.revenue_history, sales.revenue_by_employee_year,
+        sales.customer_activity_span, loans.loan_cashflow_by_month, lines.line_change_history,
+    ],
+)
+def test_distinct_counts_without_expand(spark, tiny, query):
+    assert "Expand" not in executed(query(spark, tiny))
