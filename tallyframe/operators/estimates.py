@@ -77,13 +77,9 @@ def approx_top_products(lines: DataFrame, min_share: float = 0.02) -> DataFrame:
     per map task however skewed popularity is; the counts are exact, which
     meets any error bound.
     """
+    total = lines.count()
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = counts.agg(F.sum("estimated_rows").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("estimated_rows") >= F.col("_n") * F.lit(min_share))
-        .select("product_id", "estimated_rows")
-    )
+    return counts.where(F.col("estimated_rows") >= F.lit(total * min_share))
 
 
 def sampled_monthly_revenue(
@@ -187,9 +183,13 @@ def revenue_forecast(
             F.when(F.col("n") > 2, F.sqrt(F.col("sse") / (F.col("n") - 2))).alias("resid_sd"),
         )
     )
-    last = monthly.agg(F.max("t").alias("_last"))
-    ahead = last.select(F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("t"))
-    projected = fit.select("country_key", "slope", "intercept", "n").crossJoin(F.broadcast(ahead))
+    last = monthly.agg(F.max("t")).first()[0]
+    if last is None:
+        last = 0
+    projected = fit.select(
+        "country_key", "slope", "intercept", "n",
+        F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t"),
+    )
     value = F.col("intercept") + F.col("slope") * F.col("t").cast("double")
     band = F.coalesce(F.col("resid_sd"), F.lit(0.0)) * F.lit(1.96)
     return projected.join(resid, "country_key").select(
@@ -206,9 +206,9 @@ def revenue_forecast(
 def customer_segments(lines: DataFrame, headers: DataFrame, as_of: date, scores: int = 5) -> DataFrame:
     """RFM segments: quantile scores for recency, frequency and spend, and a named segment.
 
-    Score breakpoints are approximate quantiles over all customers (one
-    aggregate row of ``scores - 1`` cut points per measure, broadcast), so no
-    window ever holds all customers. Score 5 is best: most recent, most
+    Score breakpoints are approximate quantiles over all customers: one
+    aggregate row of ``scores - 1`` cut points per measure, read back as
+    literals, so no window ever holds all customers. Score 5 is best: most recent, most
     orders, highest spend.
     """
     ref = date_literal(as_of)
@@ -227,13 +227,14 @@ def customer_segments(lines: DataFrame, headers: DataFrame, as_of: date, scores:
         F.percentile_approx("recency_days", probs, 10_000).alias("_rc"),
         F.percentile_approx("frequency", probs, 10_000).alias("_fc"),
         F.percentile_approx("monetary", probs, 10_000).alias("_mc"),
-    )
+    ).first()
 
     def score(value: str, cut: str, higher_is_better: bool) -> F.Column:
-        above = F.size(F.filter(F.col(cut), lambda c: F.col(value) > c))
+        points = cuts[cut] or []
+        above = sum((F.when(F.col(value) > F.lit(p), 1).otherwise(0) for p in points), F.lit(0))
         return (above + 1) if higher_is_better else (F.lit(scores) - above)
 
-    scored = per_customer.crossJoin(F.broadcast(cuts)).select(
+    scored = per_customer.select(
         "customer_id",
         "recency_days",
         "frequency",

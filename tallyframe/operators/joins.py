@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 def hot_keys(rows: DataFrame, key: str, hot_share: float) -> list:
     """Keys of ``rows`` that hold at least ``hot_share`` of all rows (at most 1 / hot_share keys)."""
+    total = rows.where(F.col(key).isNotNull()).count()
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    hot = counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * F.lit(hot_share))
+    hot = counts.where(F.col("_n") >= F.lit(total * hot_share))
     return [r[0] for r in hot.select(key).collect()]
 
 
