@@ -150,3 +150,19 @@ def test_ingest_refuses_a_feed_with_other_types(spark, tiny, scratch):
     )
     with pytest.raises(SchemaMismatch):
         line_plans.order_lines_ingest(spark, folder, f"{scratch}/out")
+
+
+def test_implied_rate_reproduces_the_shown_payment(spark, odd):
+    loans = Tables(spark, odd).loans
+    got = loan_ops.implied_annual_rate(loans).join(
+        loan_ops.valid_loans(loans).select("loan_id", "amount", "term_months"), "loan_id"
+    ).collect()
+    assert got
+    for r in got:
+        amount, n, shown = float(r.amount), r.term_months, float(r.shown_payment)
+        if shown <= amount / n:
+            assert r.implied_rate_pct is None
+            continue
+        j = r.implied_rate_pct / 1200
+        assert r.implied_rate_pct > 0
+        assert abs(amount * j / (1 - (1 + j) ** -n) - shown) <= 1e-9 * shown
