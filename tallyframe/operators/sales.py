@@ -14,12 +14,12 @@ the shuffle, so each year or month moves at most k rows per map task.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.calendar import date_literal, month_index
+from tallyframe.functions.calendar import date_literal, month_index, ts_literal
 from tallyframe.functions.money import cents, line_net
 from tallyframe.functions.text import folded_key, strip_space
 from tallyframe.operators.lines import current_lines
@@ -191,6 +191,34 @@ def monthly_net(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return order_sales(lines, headers).groupBy("year", "month").agg(_net())
 
 
+def revenue_restatements(lines: DataFrame, headers: DataFrame, cutoff: datetime) -> DataFrame:
+    """Order months whose net sales changed after ``cutoff``, as reported then against now.
+
+    ``reported_net`` uses the line versions written before ``cutoff``;
+    ``current_net`` uses all of them. ``late_rows`` counts line rows written
+    at or after ``cutoff`` for orders of that month. Only months whose net
+    changed, or that received late rows, are listed.
+    """
+    before = F.col("modified_at") < ts_literal(cutoff)
+    reported = monthly_net(lines.where(before), headers).withColumnRenamed("net_amount", "reported_net")
+    current = monthly_net(lines, headers).withColumnRenamed("net_amount", "current_net")
+    dated = headers.where(F.col("order_date").isNotNull()).select(
+        "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    )
+    late_per_order = lines.where(~before).groupBy("order_id").agg(F.count(F.lit(1)).alias("_late"))
+    late = late_per_order.join(dated, "order_id").groupBy("year", "month").agg(F.sum("_late").alias("late_rows"))
+    joined = current.join(reported, ["year", "month"], "full").join(late, ["year", "month"], "left")
+    change = (F.coalesce("current_net", F.lit(0)) - F.coalesce("reported_net", F.lit(0))).cast("decimal(38,2)")
+    return joined.select(
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        "reported_net",
+        "current_net",
+        change.alias("change"),
+        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+    ).where((F.col("change") != 0) | (F.col("late_rows") > 0) | F.col("reported_net").isNull() | F.col("current_net").isNull())
+
+
 def revenue_month_over_month(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Monthly net with the change against the previous calendar month.
 

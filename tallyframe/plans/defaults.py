@@ -45,5 +45,8 @@ FACT_CUTOFFS = (
     datetime(2024, 7, 1, 0, 0, 0),
 )
 
+# Sales restatements compare what was known at this moment with now.
+RESTATEMENT_CUTOFF = datetime(2025, 1, 1, 0, 0, 0)
+
 STATEMENT_SUBJECT = "Your loan amortization schedule"
 WAREHOUSE_DATABASE = "order_star"

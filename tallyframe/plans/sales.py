@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import sales as sales_ops
-from tallyframe.plans.defaults import RFM_AS_OF
+from tallyframe.plans.defaults import RESTATEMENT_CUTOFF, RFM_AS_OF
 from tallyframe.sources.tables import Tables
 
 
@@ -58,6 +58,11 @@ def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.revenue_month_over_month(t.order_lines, t.order_headers)
 
 
+def revenue_restatements(spark: SparkSession, folder: str, cutoff: datetime = RESTATEMENT_CUTOFF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sales_ops.revenue_restatements(t.order_lines, t.order_headers, cutoff)
+
+
 def revenue_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sales_ops.revenue_year_to_date(t.order_lines, t.order_headers)
@@ -199,6 +204,40 @@ SELECT CAST(a.y AS INTEGER) AS year, CAST(a.mo AS INTEGER) AS month, a.net_amoun
 FROM mn a LEFT JOIN mn b ON b.y * 12 + b.mo = a.y * 12 + a.mo - 1
 """
 
+def _monthly_net_sql(lines_relation: str) -> str:
+    return f"""
+SELECT year(h.order_date) AS y, month(h.order_date) AS mo,
+  CAST(round(sum(c.unit_price * c.quantity * (1 - coalesce(c.discount, 0))), 2) AS DECIMAL(38,2)) AS net
+FROM (
+  SELECT * FROM {lines_relation}
+  QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY modified_at DESC) = 1
+) c JOIN order_headers h ON c.order_id = h.order_id
+WHERE h.order_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH cur AS ({_monthly_net_sql("order_lines")}),
+rep AS ({_monthly_net_sql(f"(SELECT * FROM order_lines WHERE modified_at < TIMESTAMP '{RESTATEMENT_CUTOFF}')")}),
+late AS (
+  SELECT year(h.order_date) AS y, month(h.order_date) AS mo, count(*) AS n
+  FROM order_lines l JOIN order_headers h ON l.order_id = h.order_id
+  WHERE l.modified_at >= TIMESTAMP '{RESTATEMENT_CUTOFF}' AND h.order_date IS NOT NULL
+  GROUP BY 1, 2
+),
+m AS (
+  SELECT coalesce(cur.y, rep.y) AS y, coalesce(cur.mo, rep.mo) AS mo, rep.net AS reported_net, cur.net AS current_net
+  FROM cur FULL JOIN rep ON cur.y = rep.y AND cur.mo = rep.mo
+)
+SELECT CAST(m.y AS INTEGER) AS year, CAST(m.mo AS INTEGER) AS month, reported_net, current_net,
+  CAST(coalesce(current_net, 0) - coalesce(reported_net, 0) AS DECIMAL(38,2)) AS change,
+  CAST(coalesce(late.n, 0) AS BIGINT) AS late_rows
+FROM m LEFT JOIN late ON late.y = m.y AND late.mo = m.mo
+WHERE coalesce(current_net, 0) - coalesce(reported_net, 0) <> 0 OR coalesce(late.n, 0) > 0
+  OR reported_net IS NULL OR current_net IS NULL
+"""
+
 REVENUE_YEAR_TO_DATE_SQL = MONTHLY_NET_CTE + """
 SELECT CAST(y AS INTEGER) AS year, CAST(mo AS INTEGER) AS month, net_amount,
   CAST(sum(net_amount) OVER (PARTITION BY y ORDER BY mo ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS ytd_net_amount
