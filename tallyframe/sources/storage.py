@@ -95,19 +95,25 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
+    def _numbers(self) -> list[int]:
+        """Numbers of all version directories, complete or not, ascending."""
+        return sorted(
+            int(n[len(self.PREFIX):]) for n in list_children(self.spark, self.root) if n.startswith(self.PREFIX)
+        )
+
     def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith(self.PREFIX) and is_complete(self.spark, self._path(int(name[len(self.PREFIX):]))):
-                found.append(int(name[len(self.PREFIX):]))
-        return sorted(found)
+        """Numbers of the committed versions, ascending."""
+        return [v for v in self._numbers() if is_complete(self.spark, self._path(v))]
 
     def _path(self, version: int) -> str:
         return f"{self.root}/{self.PREFIX}{version:010d}"
 
     def current_path(self) -> str | None:
-        found = self.versions()
-        return self._path(found[-1]) if found else None
+        """The newest committed version; checks versions newest first and stops at the first."""
+        for version in reversed(self._numbers()):
+            if is_complete(self.spark, self._path(version)):
+                return self._path(version)
+        return None
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -125,12 +131,8 @@ class VersionedTable:
         ``df`` may read the current version: the new files go to a different
         directory, so Spark never overwrites a path it is reading.
         """
-        found = [
-            int(n[len(self.PREFIX):])
-            for n in list_children(self.spark, self.root)
-            if n.startswith(self.PREFIX)
-        ]
-        path = self._path((max(found) + 1) if found else 1)
+        found = self._numbers()
+        path = self._path((found[-1] + 1) if found else 1)
         df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields]).write.mode(
             "error"
         ).parquet(path)
