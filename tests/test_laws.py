@@ -166,3 +166,16 @@ def test_implied_rate_reproduces_the_shown_payment(spark, odd):
         j = r.implied_rate_pct / 1200
         assert r.implied_rate_pct > 0
         assert abs(amount * j / (1 - (1 + j) ** -n) - shown) <= 1e-9 * shown
+
+
+def test_star_schema_rerun_replaces_the_tables(spark, tiny, scratch):
+    first = warehouse_plans.order_warehouse(spark, tiny, "star_rerun", f"{scratch}/star")
+    expected = rows(warehouse_plans.fact_orders(spark, tiny))
+    assert rows(first) == expected
+    again = warehouse_plans.order_warehouse(spark, tiny, "star_rerun", f"{scratch}/star")
+    assert rows(again) == expected
+    for name, query in [
+        ("dim_shipper", warehouse_plans.dim_shipper), ("dim_customer", warehouse_plans.dim_customer),
+        ("dim_employee", warehouse_plans.dim_employee), ("dim_date", warehouse_plans.dim_date),
+    ]:
+        assert rows(spark.table(f"star_rerun.{name}")) == rows(query(spark, tiny))
