@@ -30,6 +30,7 @@ def _run(spark: SparkSession, job: str, output: str | None) -> StreamRun:
 def revenue_stream_monthly(
     spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Monthly revenue measures kept up to date from the line stream; returns them once consumed."""
     t = Tables(spark, folder)
     run = _run(spark, "revenue_stream_monthly", output)
     lines = read_stream(spark, folder, "order_lines", max_files_per_trigger)
@@ -40,6 +41,7 @@ def revenue_stream_monthly(
 def fact_orders_stream(
     spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """The order fact kept up to date from the line stream joined to the headers."""
     t = Tables(spark, folder)
     run = _run(spark, "fact_orders_stream", output)
     lines = read_stream(spark, folder, "order_lines", max_files_per_trigger)
@@ -50,6 +52,7 @@ def fact_orders_stream(
 def order_lines_stream_dedup(
     spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """The line stream with rows delivered before dropped; returns the sink's rows."""
     run = _run(spark, "order_lines_stream_dedup", output)
     jobs.dedup_lines_stream(read_stream(spark, folder, "order_lines", max_files_per_trigger), run)
     return spark.read.schema(SCHEMAS["order_lines"]).parquet(run.sink)
@@ -58,6 +61,7 @@ def order_lines_stream_dedup(
 def current_lines_stream(
     spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """A current-lines table merged from the line stream, newest version winning."""
     run = _run(spark, "current_lines_stream", output)
     _, target = jobs.current_lines_stream(read_stream(spark, folder, "order_lines", max_files_per_trigger), run)
     return target.read()
@@ -66,6 +70,7 @@ def current_lines_stream(
 def revenue_daily_windows(
     spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Daily window totals of the line stream, late rows included."""
     run = _run(spark, "revenue_daily_windows", output)
     _, state = jobs.revenue_daily_windows(read_stream(spark, folder, "order_lines", max_files_per_trigger), run)
     return jobs.daily_windows_from_state(state.read())
@@ -78,6 +83,7 @@ def late_lines_watermark(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Daily totals with a lateness limit: final and open days, and rows set aside as late."""
     run = _run(spark, "late_lines_watermark", output)
     jobs.late_lines_watermark(read_stream(spark, folder, "order_lines", max_files_per_trigger), run, lateness_hours)
     return jobs.daily_totals_with_late_rows(spark, run)
@@ -90,6 +96,7 @@ def loan_statement_stream(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Outbox messages appended as loan requests stream in, each loan once."""
     run = _run(spark, "loan_statement_stream", output)
     jobs.loan_statement_stream(read_stream(spark, folder, "loans", max_files_per_trigger), run, subject)
     return spark.read.schema(OUTBOX_SCHEMA).parquet(run.sink)
