@@ -242,6 +242,14 @@ OUTBOX_SCHEMA = T.StructType(
 )
 
 
+PARTIALS_SCHEMA = "line_count bigint, line_total_sum decimal(38,6), batch_id int, day date"
+FINAL_SCHEMA = "day date, line_count bigint, line_total_sum decimal(38,6), batch_id int"
+
+
+def _day_end(day: Column) -> Column:
+    return F.date_add(day, 1).cast("timestamp_ntz")
+
+
 def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int = 48, available_now: bool = True):
     """Daily line totals with a lateness limit; days are final once the watermark passes them.
 
@@ -249,7 +257,8 @@ def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int =
 
     1. Rows older than the watermark left by earlier batches are set aside in
        ``late`` (they would change a day already final).
-    2. The other rows are summed per day into ``partials``.
+    2. The other rows are summed per day into ``partials``, partitioned by
+       day, so finalising a day reads only that day's partial sums.
     3. The watermark moves to the newest ``modified_at`` seen minus the
        lateness limit; days ending at or before it are summed from their
        partials once and written to ``final``.
@@ -262,10 +271,11 @@ def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int =
     root = run.sink
     lateness = timedelta(hours=lateness_hours)
 
-    def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    def earlier(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
         if not path_exists(spark, path):
             return None
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path).where(F.col("batch_id") < batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -278,22 +288,21 @@ def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int =
         spark = batch.sparkSession
         progress = earlier(spark, f"{root}/progress", batch_id)
         prior = progress.agg(F.max("watermark")).first()[0] if progress is not None else None
-        day = F.date_trunc("day", F.col("modified_at")).cast("timestamp_ntz")
         is_late = F.col("modified_at") < ts_literal(prior) if prior is not None else F.lit(False)
         tagged = batch.withColumn("_late", is_late)
         tagged.where("_late").drop("_late").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
         on_time = tagged.where(~F.col("_late"))
-        on_time.groupBy(day.alias("day")).agg(
+        on_time.groupBy(F.to_date("modified_at").alias("day")).agg(
             F.count(F.lit(1)).alias("line_count"),
             F.sum("line_total").cast("decimal(38,6)").alias("line_total_sum"),
-        ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+        ).write.mode("overwrite").partitionBy("day").parquet(f"{root}/partials/batch_id={batch_id}")
         newest = batch.agg(F.max("modified_at")).first()[0]
         candidate = newest - lateness if newest is not None else None
         watermark = max((w for w in (prior, candidate) if w is not None), default=None)
         if watermark is not None:
-            done = earlier(spark, f"{root}/final", batch_id)
-            partials = spark.read.parquet(f"{root}/partials").where(F.col("batch_id") <= batch_id)
-            ready = partials.where(F.col("day") + F.expr("INTERVAL 1 DAY") <= ts_literal(watermark))
+            done = earlier(spark, f"{root}/final", batch_id, FINAL_SCHEMA)
+            partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{root}/partials")
+            ready = partials.where((F.col("batch_id") <= batch_id) & (_day_end(F.col("day")) <= ts_literal(watermark)))
             if done is not None:
                 ready = ready.join(done.select("day"), "day", "left_anti")
             ready.groupBy("day").agg(
@@ -315,8 +324,14 @@ def daily_totals_with_late_rows(spark: SparkSession, run: StreamRun) -> DataFram
     the rest; ``late_rows`` counts rows that arrived after their day closed.
     """
     root = run.sink
-    partials = spark.read.parquet(f"{root}/partials")
-    final = spark.read.parquet(f"{root}/final").drop("batch_id").withColumn("status", F.lit("final"))
+
+    def read(path: str, schema: str | T.StructType) -> DataFrame:
+        if path_exists(spark, path):
+            return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], schema)
+
+    partials = read(f"{root}/partials", PARTIALS_SCHEMA)
+    final = read(f"{root}/final", FINAL_SCHEMA).drop("batch_id").withColumn("status", F.lit("final"))
     open_days = (
         partials.join(final.select("day"), "day", "left_anti")
         .groupBy("day")
@@ -327,14 +342,14 @@ def daily_totals_with_late_rows(spark: SparkSession, run: StreamRun) -> DataFram
         .withColumn("status", F.lit("open"))
     )
     late = (
-        spark.read.schema(SCHEMAS["order_lines"]).parquet(f"{root}/late")
-        .groupBy(F.date_trunc("day", "modified_at").cast("timestamp_ntz").alias("day"))
+        read(f"{root}/late", SCHEMAS["order_lines"])
+        .groupBy(F.to_date("modified_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
     days = final.unionByName(open_days)
     return days.join(late, "day", "full").select(
-        F.col("day").alias("window_start"),
-        (F.col("day") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+        F.col("day").cast("timestamp_ntz").alias("window_start"),
+        _day_end(F.col("day")).alias("window_end"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
         "line_total_sum",
         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
