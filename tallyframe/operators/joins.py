@@ -6,17 +6,17 @@ lines), that task does a large share of the whole join. ``join_lookup``
 splits such keys explicitly instead of relying only on adaptive execution
 noticing the oversized partition:
 
-1. One count per key, combined map-side, finds the keys holding at least
-   ``hot_share`` of the rows. At most ``1 / hot_share`` keys can qualify, so
-   the list collected on the driver is bounded by the parameter, not by the data.
-2. Rows of hot keys get a split number from a hash of their own columns
-   (deterministic, so a retried task puts every row in the same split);
-   other rows get split 0.
+1. One count per key, combined map-side, finds the keys holding more rows than
+   half an average shuffle partition. At most twice as many keys as there are
+   partitions can qualify, so the list on the driver is bounded.
+2. Each such key gets as many splits as half partitions it fills. Its rows get a
+   split number from a hash of their own columns (deterministic, so a retried
+   task puts every row in the same split); all other rows get split 0.
 3. The lookup row of each hot key is copied once per split, so every split
    finds its match; other lookup rows stay single.
 
-The join then runs on (key, split), and a hot key's rows spread over
-``splits`` tasks. The lookup must hold at most one row per key.
+The join then runs on (key, split), and every task gets a similar number of
+rows however large a key grows. The lookup must hold at most one row per key.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(rows: DataFrame, key: str, hot_share: float) -> list:
-    """Keys of ``rows`` that hold at least ``hot_share`` of all rows (at most 1 / hot_share keys)."""
-    total = rows.where(F.col(key).isNotNull()).count()
+def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict:
+    """Keys that fill more than half of one of ``partitions`` even parts, with the half parts each one fills."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= F.lit(total * hot_share))
-    return [r[0] for r in hot.select(key).collect()]
+    # The total comes from the same counts: an unpartitioned sum beside the largest keys.
+    largest = counts.orderBy(F.desc("_n")).limit(2 * partitions).collect()
+    if not largest or largest[0]["_n"] < 2:
+        return {}
+    total = counts.agg(F.sum("_n")).first()[0]
+    half = max(1.0, total / partitions / 2)
+    return {r[key]: int(-(-r["_n"] // half)) for r in largest if r["_n"] > half}
 
 
 def join_lookup(
@@ -39,23 +43,24 @@ def join_lookup(
     key: str,
     how: str = "inner",
     spread_by: list[str] | None = None,
-    hot_share: float = 0.01,
-    splits: int = 64,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)`` with hot keys spread over ``splits`` tasks.
+    """``rows.join(lookup, key, how)`` with hot keys spread over several tasks.
 
     ``how`` is ``inner`` or ``left``; ``spread_by`` names the row columns
-    hashed to pick a split (all row columns by default).
+    hashed to pick a split (all row columns by default). ``counted`` is a
+    cheaper table with the same keys in about the same shares, such as the
+    source that ``rows`` was made from; the keys are counted there.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_lookup supports inner and left joins")
-    hot = hot_keys(rows, key, hot_share)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys((rows if counted is None else counted).select(key), key, partitions)
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
+    splits = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])[F.col(key)]
+    splits = F.coalesce(splits, F.lit(1))
     spread = [F.col(c) for c in (spread_by or rows.columns)]
-    split = F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(splits))).otherwise(F.lit(0))
-    tagged = rows.withColumn("_split", split.cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
-    spread_lookup = lookup.withColumn("_split", F.explode(copies))
+    tagged = rows.withColumn("_split", F.pmod(F.xxhash64(*spread), splits).cast("int"))
+    spread_lookup = lookup.withColumn("_split", F.explode(F.sequence(F.lit(0), splits - 1)))
     return tagged.join(spread_lookup, [key, "_split"], how).drop("_split")

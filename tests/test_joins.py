@@ -16,9 +16,10 @@ def test_hot_key_split_matches_plain_join(spark):
         F.col("id").alias("v"),
     )
     lookup = spark.createDataFrame([(k, f"name{k}") for k in (1, 2, 4, 5, 6, 7, 8)], "k bigint, name string")
-    assert hot_keys(rows, "k", 0.5) == [1]
+    # Key 1 holds 4000 of 4995 rows with a key: over six of eight even parts, so thirteen half parts.
+    assert hot_keys(rows, "k", 8) == {1: 13}
     for how in ("inner", "left"):
-        split = join_lookup(rows, lookup, "k", how, hot_share=0.5, splits=8)
+        split = join_lookup(rows, lookup, "k", how)
         assert split.columns == rows.join(lookup, "k", how).columns
         assert sorted_rows(split) == sorted_rows(rows.join(lookup, "k", how))
 
@@ -26,5 +27,13 @@ def test_hot_key_split_matches_plain_join(spark):
 def test_no_hot_keys_is_a_plain_join(spark):
     rows = spark.range(100).select((F.col("id") % 50).alias("k"), "id")
     lookup = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice"))
-    assert hot_keys(rows, "k", 0.1) == []
-    assert sorted_rows(join_lookup(rows, lookup, "k", hot_share=0.1)) == sorted_rows(rows.join(lookup, "k"))
+    assert hot_keys(rows, "k", 8) == {}
+    assert sorted_rows(join_lookup(rows, lookup, "k")) == sorted_rows(rows.join(lookup, "k"))
+
+
+def test_splits_follow_a_keys_share(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") < 6000, 1).when(F.col("id") < 7500, 2).otherwise(F.col("id")).alias("k"))
+    found = hot_keys(rows, "k", 20)
+    assert found == {1: 24, 2: 6}  # an even part is 500 rows, half of it 250
+    tagged = join_lookup(rows, spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, name string"), "k")
+    assert tagged.count() == 7500
