@@ -119,7 +119,7 @@ def fit(texts: list[bytes], quality: np.ndarray, good_share: float) -> Compressi
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          rows_per_label: int = LABELLED_ROWS) -> CompressionClassifier:
+          rows_per_label: int = LABELLED_ROWS) -> CompressionClassifier:
     """Fit on the labelled rows of ``labels`` (the id column and ``quality``, 1 good, 0 bad)."""
     known = labels.select(F.col(id_column).alias("_id"), F.col("quality").cast("int").alias("quality"))
     known = known.where(F.col("_id").isNotNull() & F.col("quality").isin(0, 1))

@@ -133,7 +133,7 @@ def compile_model(grams: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Lang
 
 
 def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
-          rows_per_language: int = SAMPLE_ROWS) -> LanguageModel | None:
+          rows_per_language: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Learn from rows with a language; None if there are none."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(lang_column).alias("lang"))
     rows = sample_per_class(rows.where(F.col("lang").isNotNull() & (F.length("text") > 0)), "id", "lang", rows_per_language)
@@ -158,7 +158,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc
         return {
             "lang_pred": np.array(model.languages, object)[best], "score": share,
             "bits_per_byte": bits[rows, best] / np.maximum(piece.ends - piece.starts, 1),
-        }
+        }
 
     fields = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, letters boolean, lang_pred string, score double, bits_per_byte double"
@@ -166,4 +166,4 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc
     return found.select(
         "doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"), "bits_per_byte",
-    )
+    )

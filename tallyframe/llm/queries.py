@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import compression_quality, language, quality_rules, repeated_text, sharding, simhash, word_bpe
+from tallyframe.llm import compression_quality, language, quality_rules, repeated_text, secrets, sharding, simhash, token_files, word_bpe
+from tallyframe.sources.storage import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,7 +70,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    )
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +83,32 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when 400-byte strings found elsewhere are removed."""
     found = repeated_text.remove_repeated(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in the token files, and a checksum of its ids as read back."""
+    path = run_folder(spark, "token-files")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, vocabulary())
+    read = token_files.read_tokens(spark, path).select(
+        "doc_id", "part", "number", "offset", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    starts = token_files.shard_starts(spark, path)
+    return read.join(starts, ["part", "number"]).select(
+        "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of each document's secrets."""
+    docs = _table(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.train(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex", "model")]
+    base = F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, joined(F.col("spans")).alias("spans"))

@@ -74,7 +74,7 @@ def string_runs(piece: Piece, length: int = LENGTH, gram: int = GRAM) -> dict[st
     return {
         "row": row[first], "start": first - piece.starts[row[first]], "count": last - first,
         "anchor": anchor[first].view(np.int64), "content": content.view(np.int64),
-    }
+    }
 
 
 def _list_runs(length: int, gram: int):
@@ -160,7 +160,7 @@ def _sort_shards(length: int):
             [pa.array([rows[k]["doc_id"] for k in owner[place]]), pa.array(own[owner[place]] + within[place]),
              pa.array(np.concatenate([size, np.ones(len(one), np.int64)])),
              pa.array(np.concatenate([np.zeros(len(first), np.int64), digest]), mask=np.arange(len(place)) < len(first))],
-            names=["doc_id", "start", "count", "digest"])
+            names=["doc_id", "start", "count", "digest"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
@@ -219,7 +219,7 @@ def _remove(length: int):
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text") -> DataFrame:
     """Every document's id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and the ``kept`` bytes.
 
     What is kept is binary, since a removed run may end inside a character.
@@ -234,7 +234,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
 
     shared = runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")
-    ).where("n > 1")
+    ).where("n > 1")
     candidates = runs.join(shared.select("anchor", "mixed"), "anchor")
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
@@ -242,7 +242,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     # One row for each distinct run of a mixed anchor; its first place stands for all.
     kinds = candidates.where("mixed").groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "count")).alias("at")
-    )
+    )
     tiles = kinds.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
     wanted = kinds.join(tiles, "anchor").select(
         "at.*", "anchor", "tiles", F.pmod(F.xxhash64("content"), F.col("tiles")).cast("int").alias("tile")
@@ -262,7 +262,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     again = kinds.where("n > 1").select("anchor", "content")
     whole = candidates.where("NOT mixed").select("doc_id", "start", "count").union(
         candidates.where("mixed").join(again, ["anchor", "content"]).select("doc_id", "start", "count")
-    )
+    )
     every = whole.union(found.where("digest IS NULL").select("doc_id", "start", "count")).union(across)
     every = every.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
     return texts.join(every, "doc_id", "left").mapInArrow(

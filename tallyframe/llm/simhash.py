@@ -105,7 +105,7 @@ def _block_pairs(distance: int) -> list[int]:
 def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (``a``, ``b``) that connect the rows of ``prints`` (distinct ``fingerprint``, ``first``) within the distance."""
     keys = F.array(*[F.struct(F.lit(k).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                     for k, m in enumerate(_block_pairs(distance))])
+                     for k, m in enumerate(_block_pairs(distance))])
     rows = prints.select("fingerprint", "first", F.explode(keys).alias("block"))
     shared = rows.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = rows.join(shared, "block").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
@@ -118,7 +118,7 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
 
 
 def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, shingle_words: int = SHINGLE_WORDS,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document's id, ``fingerprint`` (64 bits as a signed number) and ``component_id``.
 
     The component is named by the smallest id that links lead to. Rows with a null id keep a null component.
@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, shingle_words
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     run = map_text("text", ["doc_id"], pa.schema([("fingerprint", pa.int64())]),
-                   lambda piece: {"fingerprint": fingerprints(piece, shingle_words).view(np.int64)})
+                   lambda piece: {"fingerprint": fingerprints(piece, shingle_words).view(np.int64)})
     rows.mapInArrow(run, f"doc_id {kind}, fingerprint bigint").write.parquet(f"{folder}/fingerprints")
     prints = spark.read.parquet(f"{folder}/fingerprints")
     distinct = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
