@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import compression_quality, language, quality_rules, repeated_text, secrets, sharding, simhash, token_files, word_bpe
+from tallyframe.llm import compression_quality, language, leaks, quality_rules, repeated_text, secrets, sharding, simhash, token_files, word_bpe
 from tallyframe.sources.storage import run_folder
 
 
@@ -112,3 +112,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex", "model")]
     base = F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, joined(F.col("spans")).alias("spans"))
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document, whether it holds benchmark items, and which."""
+    docs = _table(spark, folder, "documents")
+    found = leaks.find_leaks(docs, _table(spark, folder, "benchmark"))
+    found = found.groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("share").alias("share"))
+    joined = docs.select("doc_id").join(found, "doc_id", "left")
+    return joined.select(
+        "doc_id", F.col("item_ids").isNotNull().alias("contaminated"), F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
+        F.coalesce("share", F.lit(0.0)).alias("share"),
+    )

@@ -68,13 +68,13 @@ def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, dtype=np.int6
     return out
 
 
-def words(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(piece: Piece, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and each row's first word (with the word count last).
 
-    A word is a run of bytes other than space and the controls 9 to 13; it never crosses rows.
+    A word is a run of bytes that ``space`` does not mark, by default all but space and the controls 9 to 13; it never crosses rows.
     """
     n = len(piece.data)
-    solid = ~SPACE[piece.data]
+    solid = ~space[piece.data]
     begin, stop = solid.copy(), solid.copy()
     begin[1:] &= ~solid[:-1]
     stop[:-1] &= ~solid[1:]
