@@ -177,7 +177,7 @@ def late_line_changes(lines: DataFrame, headers: DataFrame, min_days: int = 30)
     """Distinct line rows written at least ``min_days`` whole days after their order date."""
     dated = headers.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
     rows = distinct_lines(lines).select("line_id", "order_id", "modified_at")
-    joined = join_lookup(rows, dated, "order_id").withColumn(
+    joined = join_lookup(rows, dated, "order_id", counted=lines).withColumn(
         "days_late", whole_days(F.col("order_date"), F.col("modified_at"))
     )
     months_apart = (F.year("modified_at") * 12 + F.month("modified_at")) - (
