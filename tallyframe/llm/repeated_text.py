@@ -14,7 +14,8 @@ many times over, so the work is narrowed first, without losing a match:
    ranked by their first bytes, then by twice as many at a time, and only places
    still tied are sorted again. Starts that tie over the full length repeat.
 4. An anchor with more runs than fit a shard is cut into tiles. Each tile hands on
-   one digest per distinct string, and digests met in several tiles repeat too.
+   one digest per distinct string, packed by ranges of digests. A range from all
+   tiles comes together, and digests met in several tiles repeat too.
 
 Texts are UTF-8 bytes, matched whole and never across documents. A null text
 counts as empty; texts shorter than ``LENGTH`` lose nothing. Document ids must
@@ -30,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text_bytes import Piece, mix, pieces, range_hash, running_hash
+from tallyframe.llm.text_bytes import Piece, mix, pieces, range_hash, repeated, running_hash
+from tallyframe.operators.joins import join_lookup
 from tallyframe.sources.storage import run_folder
 
 LENGTH = 400
@@ -128,7 +130,8 @@ def tied_starts(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
         depth *= 2
 
 
-_FOUND = "doc_id {}, start bigint, count bigint, digest bigint"
+#: Repeated starts (``part`` is null), or one of each kind of string with its digest, packed by anchor and part.
+_FOUND = "anchor bigint, part bigint, doc_id array<{0}>, start array<bigint>, count array<bigint>, digest array<bigint>"
 
 
 def _sort_shards(length: int):
@@ -154,13 +157,20 @@ def _sort_shards(length: int):
         one = np.flatnonzero(several)
         one = one[np.unique(labels[one], return_index=True)[1]]
         digest = range_hash(running_hash(text), starts[one], starts[one] + length).view(np.int64)
-        place = np.concatenate([first, one])
         own = np.array([r["start"] for r in rows])
-        return pa.RecordBatch.from_arrays(
-            [pa.array([rows[k]["doc_id"] for k in owner[place]]), pa.array(own[owner[place]] + within[place]),
-             pa.array(np.concatenate([size, np.ones(len(one), np.int64)])),
-             pa.array(np.concatenate([np.zeros(len(first), np.int64), digest]), mask=np.arange(len(place)) < len(first))],
-            names=["doc_id", "start", "count", "digest"])
+        anchor, tiles = (np.array([r[c] for r in rows]) for c in ("anchor", "tiles"))
+        groups = [(None, None, first, size, None)] if len(first) else []
+        # As many ranges as tiles, so that a range's digests from all tiles are as many as one tile's.
+        part = (mix(digest) % tiles[owner[one]].astype(np.uint64)).astype(np.int64)
+        order = np.lexsort((part, anchor[owner[one]]))
+        one, part, digest = one[order], part[order], digest[order]
+        hot = anchor[owner[one]]
+        cuts = np.flatnonzero((hot[1:] != hot[:-1]) | (part[1:] != part[:-1])) + 1
+        for k in np.split(np.arange(len(one)), cuts) if len(one) else []:
+            groups.append((int(hot[k[0]]), int(part[k[0]]), one[k], np.ones(len(k), np.int64), digest[k]))
+        return _packed([
+            (a, p, [rows[r]["doc_id"] for r in owner[at]], own[owner[at]] + within[at], size, digests) for a, p, at, size, digests in groups
+        ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
@@ -177,6 +187,36 @@ def _sort_shards(length: int):
     return run
 
 
+def _packed(groups: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*groups, strict=True) if groups else [[]] * 6
+    kinds = [pa.int64(), pa.int64(), None, *[pa.list_(pa.int64())] * 3]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(c), k) if k or groups else pa.array([], pa.list_(pa.int64())) for c, k in zip(columns, kinds, strict=True)],
+        names=["anchor", "part", "doc_id", "start", "count", "digest"],
+    )
+
+
+def _match_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests that several tiles of an anchor have, from rows sorted by anchor and part."""
+
+    def matched(rows: list[dict]) -> pa.RecordBatch:
+        twice = repeated(np.concatenate([r["digest"] for r in rows]))[0]
+        ids = [d for r in rows for d in r["doc_id"]]
+        start = np.concatenate([r["start"] for r in rows])
+        at = np.flatnonzero(twice)
+        return _packed([(None, None, [ids[k] for k in at], start[at], np.ones(len(at), np.int64), None)] if len(at) else [])
+
+    held: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and (row["anchor"], row["part"]) != (held[0]["anchor"], held[0]["part"]):
+                yield matched(held)
+                held = []
+            held.append(row)
+    if held:
+        yield matched(held)
+
+
 def _cut_contexts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +275,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     shared = runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     ).where("n > 1")
-    candidates = runs.join(shared.select("anchor", "mixed"), "anchor")
+    candidates = join_lookup(runs, shared.select("anchor", "mixed"), "anchor", spread_by=["doc_id", "start"])
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
@@ -255,16 +295,15 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     contexts.mapInArrow(_sort_shards(length), _FOUND.format(kind)).write.parquet(f"{folder}/sorted")
     found = spark.read.parquet(f"{folder}/sorted")
 
-    place = F.struct("doc_id", "start", "count")
-    across = found.where("digest IS NOT NULL").groupBy("digest").agg(F.collect_list(place).alias("places"))
-    across = across.where(F.size("places") > 1).select(F.inline("places"))
+    across = found.where("part IS NOT NULL").repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    across = across.mapInArrow(_match_tiles, _FOUND.format(kind))
+    edges = found.where("part IS NULL").union(across).select(F.inline(F.arrays_zip("doc_id", "start", "count")))
     # Runs met as a whole elsewhere: all runs of an unmixed anchor, and the repeated kinds of a mixed one.
     again = kinds.where("n > 1").select("anchor", "content")
     whole = candidates.where("NOT mixed").select("doc_id", "start", "count").union(
         candidates.where("mixed").join(again, ["anchor", "content"]).select("doc_id", "start", "count")
     )
-    every = whole.union(found.where("digest IS NULL").select("doc_id", "start", "count")).union(across)
-    every = every.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
+    every = whole.union(edges).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
     return texts.join(every, "doc_id", "left").mapInArrow(
         _remove(length), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
