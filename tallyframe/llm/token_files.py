@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ LEAST_COUNT = 4
 LEAST_GAIN = 0.03
 REMEMBERED_WORDS = 1_000_000
 
-_BINS = 20
+_BINS = 18
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -59,7 +60,8 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
         bins[last[:-1]] = 1 << _BINS
         counts = np.bincount(bins, minlength=(1 << _BINS) + 1)
         counts[-1] = 0
-        least = max(LEAST_COUNT, int(np.partition(counts, -PASS_PAIRS)[-PASS_PAIRS]))
+        often = counts[counts >= LEAST_COUNT]
+        least = int(np.partition(often, -PASS_PAIRS)[-PASS_PAIRS]) if len(often) > PASS_PAIRS else LEAST_COUNT
         count = counts[bins]
         # Of overlapping pairs the more frequent is replaced; of equal ones in a row, every other.
         change = np.flatnonzero(np.append(True, count[1:] != count[:-1]))
@@ -128,12 +130,18 @@ class _Encodings(dict):
         return b"".join(map(self.__getitem__, self.split.chunks(text or "")))
 
 
+@lru_cache(maxsize=1)
+def _encodings(vocabulary_json: str) -> _Encodings:
+    """Kept from task to task, since Spark goes on with the same Python process."""
+    return _Encodings(vocabulary_json)
+
+
 _BINARY = ("rules", "rounds", "lengths", "symbols", "places")
 
 
 def _pack(vocabulary_json: str, end_id: int, shard_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, number = _Encodings(vocabulary_json), TaskContext.get().partitionId(), 0
+        known, part, number = _encodings(vocabulary_json), TaskContext.get().partitionId(), 0
         end = array("i", [end_id]).tobytes()
         docs, held, size = [], [], 0
 

@@ -27,6 +27,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -197,6 +198,12 @@ class _Encodings(dict):
             self._words.clear()
 
 
+@lru_cache(maxsize=1)
+def _encodings(vocabulary_json: str) -> _Encodings:
+    """Kept from task to task, since Spark goes on with the same Python process."""
+    return _Encodings(json.loads(vocabulary_json))
+
+
 def text_batches(batch: pa.RecordBatch, column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of whole rows with about ``size`` bytes of text."""
     lengths = np.cumsum([len(t) if t else 0 for t in batch.column(column).to_pylist()])
@@ -207,7 +214,7 @@ def text_batches(batch: pa.RecordBatch, column: str, size: int = BATCH_BYTES) ->
 
 def encoder(vocabulary_json: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Encodings(json.loads(vocabulary_json))
+        known = _encodings(vocabulary_json)
         for whole in batches:
             for batch in text_batches(whole, "text"):
                 ids, ends, decoded = [], [0], []
