@@ -106,8 +106,12 @@ def passages(numbers: np.ndarray, first: np.ndarray, terms: Terms, basis: np.nda
     known, block = known[wanted[block]], block[wanted[block]]
     half = np.zeros((len(start) + 1, basis.shape[1]), np.float32)
     if len(known):
+        weighted = basis * terms.weight[:, None]
         edges = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        half[block[edges]] = np.add.reduceat(basis[numbers[known]] * weight[known][:, None], edges, axis=0)
+        place = np.arange(len(known)) - np.repeat(edges, np.diff(np.append(edges, len(known))))
+        for k in range(int(place.max()) + 1):  # every block's first word, then every second one, and so on
+            own = np.flatnonzero(place == k)
+            half[block[own]] += weighted[numbers[known[own]]]
     follows = (np.append(row, -1)[chosen + 1] == row[chosen])[:, None]
     return start[chosen], row[chosen], (half[chosen] + half[chosen + 1] * follows) / np.maximum(norm[chosen], 1e-9)[:, None]
 
