@@ -7,13 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Full English month and weekday names, January first and Monday first.
-MONTH_NAMES = [
-    "January", "February", "March", "April", "May", "June",
-    "July", "August", "September", "October", "November", "December",
-]
-DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
 
 def shift_years(ts: datetime, years: int) -> datetime:
     """``ts`` moved by whole years, time of day kept; 29 February becomes 28."""

@@ -168,11 +168,6 @@ STATEMENT_HEADINGS = (
     "Period", "Payment date", "Opening balance", "Payment",
     "Interest", "Principal paid", "Closing balance",
 )
-STATEMENT_STYLE = (
-    "table{border:1px solid;border-collapse:collapse}"
-    "th{text-align:center;background:#808080;color:#ffffff}"
-    "td{text-align:right}"
-)
 
 
 def statement_frame(title: str = STATEMENT_TITLE, headings: tuple[str, ...] = STATEMENT_HEADINGS) -> tuple[str, str]:
@@ -183,7 +178,7 @@ def statement_frame(title: str = STATEMENT_TITLE, headings: tuple[str, ...] = ST
     head = "".join(f"<th>{html.escape(h)}</th>" for h in headings)
     before = (
         f'<!DOCTYPE html><html><head><meta charset="utf-8"/><title>{t}</title>'
-        f"<style>{STATEMENT_STYLE}</style></head><body><h3>{t}</h3><table><tr>{head}</tr>"
+        f"</head><body><h1>{t}</h1><table><tr>{head}</tr>"
     )
     return before, "</table></body></html>"
 
@@ -249,18 +244,6 @@ def statements_from_schedule(
     )
 
 
-def statement_outbox(loans: DataFrame, statements: DataFrame, subject: str) -> DataFrame:
-    """Addressed HTML messages, one per valid loan with an e-mail; nothing is sent."""
-    recipients = valid_loans(loans).where(F.col("email").isNotNull()).select("loan_id", F.col("email").alias("recipient"))
-    return recipients.join(statements, "loan_id").select(
-        "loan_id",
-        "recipient",
-        F.lit(subject).alias("subject"),
-        F.col("html").alias("body"),
-        F.lit("HTML").alias("body_format"),
-    )
-
-
 def outbox_from_balances(
     balanced: DataFrame,
     subject: str,
@@ -409,11 +392,13 @@ def implied_annual_rate(loans: DataFrame, iterations: int = 80) -> DataFrame:
     bracket = F.struct(F.lit(0.0).alias("lo"), (target / a).alias("hi"))
     found = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), bracket, halve)
     root = (found["lo"] + found["hi"]) / 2
+    # Exact decimals: a payment of exactly amount / n implies no interest.
+    pays_interest = F.col("shown_payment") * F.col("term_months") > F.col("amount")
     return priced.select(
         "loan_id",
         "annual_rate_pct",
         "shown_payment",
-        F.when(target > a / n, root * F.lit(1200.0)).alias("implied_rate_pct"),
+        F.when(pays_interest, root * F.lit(1200.0)).alias("implied_rate_pct"),
     )
 
 

@@ -11,7 +11,7 @@ from tallyframe.functions.calendar import ts_literal
 from tallyframe.operators import lines as line_ops
 from tallyframe.plans.defaults import LATE_MIN_DAYS, UPSERT_CUTOFF
 from tallyframe.plans.revenue import CURRENT_LINES_SQL
-from tallyframe.sources.storage import VersionedTable, run_folder, write_once
+from tallyframe.sources.storage import VersionedTable, input_mark, run_folder, write_once
 from tallyframe.sources.tables import ORDER_LINES, Tables, read_checked
 
 
@@ -66,11 +66,13 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_order_lines(feed: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the distinct valid rows and the rejected rows; return the clean table.
 
-    Both outputs are deterministic functions of the feed and each is written
-    at most once (``_SUCCESS`` marks a finished write), so a rerun or a resumed
-    load leaves them unchanged and never duplicates rows.
+    Both outputs are deterministic functions of the feed. Each goes to a folder
+    named for the feed's files and is written there at most once (``_SUCCESS``
+    marks a finished write): a rerun or a resumed load leaves them unchanged and
+    never duplicates rows, and another feed is loaded into folders of its own.
     """
-    spark = feed.sparkSession
+    spark, mark = feed.sparkSession, input_mark(feed)
+    clean_path, quarantine_path = f"{clean_path}/{mark}", f"{quarantine_path}/{mark}"
     write_once(line_ops.clean_lines(feed), clean_path)
     write_once(line_ops.quarantined_lines(feed), quarantine_path)
     return spark.read.schema(ORDER_LINES).parquet(clean_path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import loans as loan_ops
 from tallyframe.plans.defaults import BALANCE_AS_OF, STATEMENT_SUBJECT
-from tallyframe.sources.storage import run_folder, write_once
+from tallyframe.sources.storage import input_mark, run_folder, write_once
 from tallyframe.sources.tables import Tables
 
 
@@ -72,7 +72,8 @@ def loan_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def run_statements(loans: DataFrame, output: str, subject: str = STATEMENT_SUBJECT) -> DataFrame:
     """The statement job: quarantine, schedule and outbox tables under ``output``.
 
-    Steps, each written once (a committed ``_SUCCESS`` marks it done, so a
+    They lie in a folder named for the loans' files and the subject, so other
+    loans or another subject are worked out anew. Steps, each written once (a committed ``_SUCCESS`` marks it done, so a
     restarted run skips it and a half-written one is redone):
 
     1. ``quarantine``: requests that cannot be scheduled, with the rule broken.
@@ -85,6 +86,7 @@ def run_statements(loans: DataFrame, output: str, subject: str = STATEMENT_SUBJE
     ever present twice. Returns the outbox as written.
     """
     spark = loans.sparkSession
+    output = f"{output}/{input_mark(loans, subject)}"
     write_once(loan_ops.loan_quarantine(loans), f"{output}/quarantine")
     write_once(loan_ops.with_balances(loans), f"{output}/balances")
     balanced = spark.read.parquet(f"{output}/balances")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyframe.functions.calendar import ts_literal
 from tallyframe.operators import warehouse as wh
 from tallyframe.plans.defaults import FACT_CUTOFFS, WAREHOUSE_DATABASE
 from tallyframe.plans.sales import EMPLOYEE_REGIONS_CTE
-from tallyframe.sources.storage import VersionedTable, run_folder, write_once
+from tallyframe.sources.storage import VersionedTable, is_complete, run_folder, write_once
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.warehouse import publish_star_schema
 
@@ -132,41 +132,44 @@ def order_warehouse(
     return spark.table(published["fact_orders"])
 
 
-def refresh_fact_incrementally(
-    headers: DataFrame,
-    lines: DataFrame,
-    cutoffs: Sequence[datetime],
-    root: str,
-    max_runs: int | None = None,
-) -> DataFrame:
-    """Fold line slices into stored per-order sums, then merge changed fact groups.
-
-    Run k takes the lines with modified_at in [cutoff k−1, cutoff k) (the last
-    run takes the rest); its per-order sums are written to ``consumed/run-k``
-    as the record of what it read. The per-order sums after run k are stored as version
-    k of ``{root}/order_totals``, so the number of committed versions is the
-    number of finished runs: a rerun skips them and a stopped run resumes at
-    the first missing one, never adding a slice twice. Each run rewrites only
-    the fact groups whose orders changed; the others are carried over.
-    ``max_runs`` bounds the runs done by one call; the next call continues.
-    Every call must pass the same cutoffs.
+CONSUMED_SCHEMA = "low timestamp_ntz, high timestamp_ntz"
+
+
+def refresh_fact_incrementally(headers: DataFrame, lines: DataFrame, cutoffs: Sequence[datetime], root: str) -> DataFrame:
+    """Fold the lines written since the last run into stored per-order sums, then merge changed fact groups.
+
+    Every run takes the lines with modified_at in [low, high): low is where the
+    run before it ended, high the next cutoff, and after the last cutoff just
+    past the newest line. The bounds are written to ``consumed/bounds-k`` before
+    anything else and the slice's per-order sums to ``consumed/run-k``; the sums
+    after run k are version k of ``{root}/order_totals``. A stopped run is taken
+    up with its own bounds and never adds a slice twice, cutoffs may differ from
+    call to call, and lines that arrive after a finished run are read by the
+    next one. Each run rewrites only the fact groups whose orders changed.
     """
     spark = lines.sparkSession
     state = VersionedTable(spark, f"{root}/order_totals", ORDER_TOTALS_SCHEMA)
     fact = VersionedTable(spark, f"{root}/fact_orders", FACT_SCHEMA)
-    bounds: list[datetime | None] = [None, *cutoffs, None]
     if len(fact.versions()) < len(state.versions()):
         # Stopped between the two commits of a run: bring the fact level with the sums.
         fact.commit(wh.fact_from_order_state(state.read()))
-    pending = range(len(state.versions()), len(bounds) - 1)
-    for run in pending[:max_runs] if max_runs is not None else pending:
-        lo, hi = bounds[run], bounds[run + 1]
-        window = F.lit(True)
-        if lo is not None:
-            window = window & (F.col("modified_at") >= ts_literal(lo))
-        if hi is not None:
-            window = window & (F.col("modified_at") < ts_literal(hi))
-        # The run's per-order sums, written once: the record of what this run consumed.
+    newest = lines.agg(F.max("modified_at")).first()[0]
+    end = newest + timedelta(microseconds=1) if newest is not None else datetime.min
+
+    def bounds(run: int) -> tuple[datetime | None, datetime] | None:
+        path = f"{root}/consumed/bounds-{run:05d}"
+        return tuple(spark.read.schema(CONSUMED_SCHEMA).parquet(path).first()) if is_complete(spark, path) else None
+
+    run = len(state.versions())
+    low = bounds(run - 1)[1] if run else None
+    while bounds(run) or low is None or low < end:
+        ahead = [c for c in sorted(cutoffs) if (low is None or c > low) and c < end]
+        slice_ = spark.createDataFrame([(low, ahead[0] if ahead else end)], CONSUMED_SCHEMA)
+        write_once(slice_, f"{root}/consumed/bounds-{run:05d}")
+        low, high = bounds(run)
+        window = F.col("modified_at") < ts_literal(high)
+        if low is not None:
+            window = window & (F.col("modified_at") >= ts_literal(low))
         delta_path = f"{root}/consumed/run-{run:05d}"
         write_once(wh.order_totals(headers, lines.where(window)), delta_path)
         delta = spark.read.schema(ORDER_TOTALS_SCHEMA).parquet(delta_path)
@@ -177,6 +180,7 @@ def refresh_fact_incrementally(
         stored = fact.read()
         kept = stored.join(changed, _null_safe(stored, changed, wh.FACT_KEYS), "left_anti")
         fact.commit(kept.unionByName(wh.fact_from_order_state(touched)))
+        run, low = run + 1, high
     return fact.read()
 
 

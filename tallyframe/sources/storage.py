@@ -16,6 +16,7 @@ A lakehouse format (Delta Lake, Apache Iceberg) offers the same through
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def input_mark(source: DataFrame, *parameters: object) -> str:
+    """A short name for what a job reads: the source's files and the parameters.
+
+    Outputs written once go to a folder of this name, so a rerun finds its
+    finished work, while other files or parameters get work of their own.
+    Files count as unchanging, as Spark's own writers leave them.
+    """
+    described = "\n".join([*sorted(source.inputFiles()), *map(repr, parameters)])
+    return hashlib.sha256(described.encode()).hexdigest()[:16]
+
+
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 

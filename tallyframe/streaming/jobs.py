@@ -243,7 +243,7 @@ OUTBOX_SCHEMA = T.StructType(
 
 
 PARTIALS_SCHEMA = "line_count bigint, line_total_sum decimal(38,6), batch_id int, day date"
-FINAL_SCHEMA = "day date, line_count bigint, line_total_sum decimal(38,6), batch_id int"
+PROGRESS_SCHEMA = "watermark timestamp_ntz, batch_id int"
 
 
 def _day_end(day: Column) -> Column:
@@ -251,67 +251,39 @@ def _day_end(day: Column) -> Column:
 
 
 def late_lines_watermark(lines: DataFrame, run: StreamRun, lateness_hours: int = 48, available_now: bool = True):
-    """Daily line totals with a lateness limit; days are final once the watermark passes them.
+    """Daily line totals with a lateness limit; a day is final once the watermark passes its end.
 
-    Each micro-batch, in order:
-
-    1. Rows older than the watermark left by earlier batches are set aside in
-       ``late`` (they would change a day already final).
-    2. The other rows are summed per day into ``partials``.
-    3. The watermark moves to the newest ``modified_at`` seen minus the
-       lateness limit; days ending at or before it are summed from their
-       partials once and written to ``final``.
-    4. The new watermark is recorded in ``progress`` last.
+    Each micro-batch sums its rows per day into ``partials`` and notes its own
+    watermark, the newest ``modified_at`` minus the limit, in ``progress``. Rows
+    of a day that earlier batches' watermarks had already passed are set aside
+    in ``late`` instead; rows of a day still open always count.
 
     Every write goes to a directory of its own batch id and is overwritten
     on replay, and only earlier batches' records are read, so a batch that
     is retried after a failure produces the same files.
     """
-    root = run.sink
-    lateness = timedelta(hours=lateness_hours)
-
-    def earlier(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
-        if not path_exists(spark, path):
-            return None
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path).where(F.col("batch_id") < batch_id)
+    root, lateness = run.sink, timedelta(hours=lateness_hours)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, passed = batch.sparkSession, None
+        if path_exists(spark, f"{root}/progress"):
+            progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/progress")
+            passed = progress.where(F.col("batch_id") < batch_id).agg(F.max("watermark")).first()[0]
+        day = F.to_date("modified_at")
+        late = _day_end(day) <= ts_literal(passed) if passed is not None else F.lit(False)
         batch = batch.persist()
         try:
-            _handle(batch, batch_id)
+            batch.where(late).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+            batch.where(~late).groupBy(day.alias("day")).agg(
+                F.count(F.lit(1)).alias("line_count"),
+                F.sum("line_total").cast("decimal(38,6)").alias("line_total_sum"),
+            ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+            batch.agg((F.max("modified_at") - F.lit(lateness)).alias("watermark")).write.mode("overwrite").parquet(
+                f"{root}/progress/batch_id={batch_id}"
+            )
         finally:
             batch.unpersist()
 
-    def _handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        progress = earlier(spark, f"{root}/progress", batch_id)
-        prior = progress.agg(F.max("watermark")).first()[0] if progress is not None else None
-        is_late = F.col("modified_at") < ts_literal(prior) if prior is not None else F.lit(False)
-        tagged = batch.withColumn("_late", is_late)
-        tagged.where("_late").drop("_late").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
-        on_time = tagged.where(~F.col("_late"))
-        on_time.groupBy(F.to_date("modified_at").alias("day")).agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.sum("line_total").cast("decimal(38,6)").alias("line_total_sum"),
-        ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-        newest = batch.agg(F.max("modified_at")).first()[0]
-        candidate = newest - lateness if newest is not None else None
-        watermark = max((w for w in (prior, candidate) if w is not None), default=None)
-        if watermark is not None:
-            done = earlier(spark, f"{root}/final", batch_id, FINAL_SCHEMA)
-            partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{root}/partials")
-            ready = partials.where((F.col("batch_id") <= batch_id) & (_day_end(F.col("day")) <= ts_literal(watermark)))
-            if done is not None:
-                ready = ready.join(done.select("day"), "day", "left_anti")
-            ready.groupBy("day").agg(
-                F.sum("line_count").cast("bigint").alias("line_count"),
-                F.sum("line_total_sum").cast("decimal(38,6)").alias("line_total_sum"),
-            ).write.mode("overwrite").parquet(f"{root}/final/batch_id={batch_id}")
-        spark.createDataFrame([(watermark,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(
-            f"{root}/progress/batch_id={batch_id}"
-        )
-
     writer = lines.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(handle)
     return _run(writer, available_now)
 
@@ -329,23 +301,18 @@ def daily_totals_with_late_rows(spark: SparkSession, run: StreamRun) -> DataFram
             return spark.read.schema(schema).parquet(path)
         return spark.createDataFrame([], schema)
 
-    partials = read(f"{root}/partials", PARTIALS_SCHEMA)
-    final = read(f"{root}/final", FINAL_SCHEMA).drop("batch_id").withColumn("status", F.lit("final"))
-    open_days = (
-        partials.join(final.select("day"), "day", "left_anti")
-        .groupBy("day")
-        .agg(
-            F.sum("line_count").cast("bigint").alias("line_count"),
-            F.sum("line_total_sum").cast("decimal(38,6)").alias("line_total_sum"),
-        )
-        .withColumn("status", F.lit("open"))
+    passed = read(f"{root}/progress", PROGRESS_SCHEMA).agg(F.max("watermark")).first()[0]
+    is_final = _day_end(F.col("day")) <= ts_literal(passed) if passed is not None else F.lit(False)
+    days = read(f"{root}/partials", PARTIALS_SCHEMA).groupBy("day").agg(
+        F.sum("line_count").cast("bigint").alias("line_count"),
+        F.sum("line_total_sum").cast("decimal(38,6)").alias("line_total_sum"),
     )
+    days = days.withColumn("status", F.when(is_final, "final").otherwise("open"))
     late = (
         read(f"{root}/late", SCHEMAS["order_lines"])
         .groupBy(F.to_date("modified_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
-    days = final.unionByName(open_days)
     return days.join(late, "day", "full").select(
         F.col("day").cast("timestamp_ntz").alias("window_start"),
         _day_end(F.col("day")).alias("window_end"),

@@ -13,6 +13,7 @@ from tallyframe.operators import lines as line_ops
 from tallyframe.operators import loans as loan_ops
 from tallyframe.operators import revenue as rev
 from tallyframe.operators import warehouse as wh
+from tallyframe.plans import loans as loan_plans
 from tallyframe.plans import lines as line_plans
 from tallyframe.plans import warehouse as warehouse_plans
 from tallyframe.sources.tables import SchemaMismatch, Tables
@@ -83,9 +84,10 @@ def test_fact_by_order_rolls_up_to_fact(spark, odd):
 def test_incremental_fact_equals_full_fact_and_resumes(spark, tiny, scratch):
     full = rows(warehouse_plans.fact_orders(spark, tiny))
     cutoffs = [datetime(2020, 1, 1), datetime(2022, 6, 1), datetime(2024, 3, 1)]
-    # a run stopped after the first slice, then resumed with the same cutoffs
+    # lines up to 2021 first; the others arrive after that run has finished, and another cutoff is added
     t = Tables(spark, tiny)
-    warehouse_plans.refresh_fact_incrementally(t.order_headers, t.order_lines, cutoffs, scratch, max_runs=2)
+    early = t.order_lines.where("modified_at < timestamp_ntz'2021-05-01'")
+    warehouse_plans.refresh_fact_incrementally(t.order_headers, early, cutoffs[:1], scratch)
     resumed = warehouse_plans.refresh_fact_incrementally(t.order_headers, t.order_lines, cutoffs, scratch)
     assert rows(resumed) == full
     rerun = warehouse_plans.refresh_fact_incrementally(t.order_headers, t.order_lines, cutoffs, scratch)
@@ -179,3 +181,12 @@ def test_star_schema_rerun_replaces_the_tables(spark, tiny, scratch):
         ("dim_employee", warehouse_plans.dim_employee), ("dim_date", warehouse_plans.dim_date),
     ]:
         assert rows(spark.table(f"star_rerun.{name}")) == rows(query(spark, tiny))
+
+
+def test_another_subject_or_feed_is_worked_out_anew(spark, tiny, odd, scratch):
+    for subject in ("A", "B", "A"):
+        sent = loan_plans.loan_statement_run(spark, odd, subject, f"{scratch}/statements")
+        assert [r[0] for r in sent.select("subject").distinct().collect()] == [subject]
+    for folder in (odd, tiny):
+        clean = line_plans.order_lines_ingest(spark, folder, f"{scratch}/lines")
+        assert rows(clean) == rows(line_plans.order_lines_ingest(spark, folder, f"{scratch}/other"))

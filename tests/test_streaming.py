@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,16 @@ def test_late_rows_are_set_aside_and_days_finalised_once(spark, tiny, scratch, f
     assert counted[1] > 0
     assert days.count() == days.select("window_start").distinct().count()
     assert {r.status for r in days.select("status").distinct().collect()} <= {"final", "open"}
+
+
+def test_a_row_of_a_day_still_open_is_not_late(spark, scratch):
+    # made-up lines: the second file's first row is older than the watermark, but its day has not ended by then
+    folder, run = f"{scratch}/open", jobs.StreamRun(f"{scratch}/open-days")
+    columns = "line_id bigint, modified_at timestamp_ntz, line_total decimal(38,6)"
+    for rows_in in ([(1, datetime(2024, 1, 13, 12))], [(2, datetime(2024, 1, 11, 9)), (3, datetime(2024, 1, 10, 9))]):
+        lines = spark.createDataFrame([(k, t, Decimal(1)) for k, t in rows_in], columns)
+        lines.coalesce(1).write.mode("append").parquet(folder)
+        jobs.late_lines_watermark(spark.readStream.schema(columns).parquet(folder), run, lateness_hours=48)
+    days = {r["window_start"].day: r for r in jobs.daily_totals_with_late_rows(spark, run).collect()}
+    assert (days[11]["line_count"], days[11]["late_rows"], days[11]["status"]) == (1, 0, "open")
+    assert (days[10]["line_count"], days[10]["late_rows"], days[10]["status"]) == (0, 1, "final")
