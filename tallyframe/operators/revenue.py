@@ -10,8 +10,7 @@ aggregate, so the blanket order that carries a tenth of all lines shuffles a
 handful of rows — then joined to the (order, customer) pairs that resolve,
 summed per (month, customer) and reduced per month, where the distinct
 customer count is a plain count. A single month is selected with a half-open range on
-``modified_at``, which Parquet can push down, instead of ``year()``/``month()``
-predicates, which it cannot.
+``modified_at``, compared as it is stored instead of through ``year()`` and ``month()``.
 """
 
 from __future__ import annotations
@@ -74,8 +73,8 @@ def _measures() -> list[Column]:
 def month_lines(lines: DataFrame, as_of: datetime, years_back: int = 0) -> DataFrame:
     """Line rows modified in the month of ``as_of`` shifted back ``years_back`` years.
 
-    A half-open range on ``modified_at``, which the Parquet scan receives as
-    pushed filters (``year()``/``month()`` predicates would not push down).
+    A half-open range on ``modified_at``. Parquet scans do not skip row groups by
+    a timestamp without time zone, so the column is read over the whole table.
     """
     start, nxt = month_bounds(shift_years(as_of, -years_back))
     return lines.where((F.col("modified_at") >= ts_literal(start)) & (F.col("modified_at") < ts_literal(nxt)))
