@@ -299,9 +299,9 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     across = across.mapInArrow(_match_tiles, _FOUND.format(kind))
     edges = found.where("part IS NULL").union(across).select(F.inline(F.arrays_zip("doc_id", "start", "count")))
     # Runs met as a whole elsewhere: all runs of an unmixed anchor, and the repeated kinds of a mixed one.
-    again = kinds.where("n > 1").select("anchor", "content")
+    again = kinds.where("n > 1").select("content").distinct()
     whole = candidates.where("NOT mixed").select("doc_id", "start", "count").union(
-        candidates.where("mixed").join(again, ["anchor", "content"]).select("doc_id", "start", "count")
+        join_lookup(candidates.where("mixed"), again, "content", spread_by=["doc_id", "start"]).select("doc_id", "start", "count")
     )
     every = whole.union(edges).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
     return texts.join(every, "doc_id", "left").mapInArrow(
