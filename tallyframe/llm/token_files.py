@@ -54,26 +54,44 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     last = np.zeros(len(s), bool)
     last[ends - 1] = True
     rules, rounds, size = [], [], base
+    owner, number = np.zeros((2, (1 << _BINS) + 1), np.int64)
     while len(s) > 1:
         key = (s[:-1] << 32) | s[1:]
-        bins = ((key * np.int64(0x9E3779B97F4A7C1)) >> 13) & ((1 << _BINS) - 1)
+        bins = ((key * np.int64(0x1E3779B97F4A7C15)) >> (64 - _BINS)) & ((1 << _BINS) - 1)
         bins[last[:-1]] = 1 << _BINS
         counts = np.bincount(bins, minlength=(1 << _BINS) + 1)
         counts[-1] = 0
         often = counts[counts >= LEAST_COUNT]
         least = int(np.partition(often, -PASS_PAIRS)[-PASS_PAIRS]) if len(often) > PASS_PAIRS else LEAST_COUNT
         count = counts[bins]
-        # Of overlapping pairs the more frequent is replaced; of equal ones in a row, every other.
-        change = np.flatnonzero(np.append(True, count[1:] != count[:-1]))
-        odd = (np.arange(len(count)) - np.repeat(change, np.diff(np.append(change, len(count))))) & 1
-        weight = np.concatenate([[0], 2 * count + 1 - odd, [0]])
-        at = np.flatnonzero((count >= least) & (weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
-        pairs, which, times = np.unique(key[at], return_inverse=True, return_counts=True)
-        often = times >= LEAST_COUNT
-        at, which = at[often[which]], (np.cumsum(often) - 1)[which[often[which]]]
+        # Of overlapping pairs the more frequent is replaced, of equally frequent ones always the same, of equal ones in a row every other.
+        weight = ((count << (_BINS + 1)) | bins) << 1
+        same = np.flatnonzero(bins[1:] == bins[:-1]) + 1
+        run = np.maximum.accumulate(np.where(np.diff(same, prepend=-1) > 1, np.arange(len(same)), 0))
+        weight[same] += (np.arange(len(same)) - run) & 1
+        weight[same[run == np.arange(len(same))] - 1] += 1
+        ahead = weight[1:] > weight[:-1]
+        best = count >= least
+        best[1:] &= ahead
+        best[:-1] &= ~ahead
+        at = np.flatnonzero(best)
+        # One pair of each bin is replaced in a pass, chosen anew where it makes up less than half; the others wait.
+        own, pair = bins[at], key[at]
+        owner[own] = pair
+        other = owner[own] != pair
+        rare = 2 * np.bincount(own[other], minlength=len(owner)) > np.bincount(own, minlength=len(owner))
+        other &= rare[own]
+        owner[own[other]] = pair[other]
+        same = owner[own] == pair
+        at, own = at[same], own[same]
+        times = np.bincount(own, minlength=len(owner))
+        used = np.flatnonzero(times >= LEAST_COUNT)
+        number[:] = -1
+        number[used] = np.arange(len(used))
+        which = number[own]
+        at, which, pairs = at[which >= 0], which[which >= 0], owner[used]
         if len(at) < LEAST_GAIN * len(s):
             break
-        pairs = pairs[often]
         rules.append(np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF]))
         rounds.append(len(pairs))
         s[at], last[at] = size + which, last[at + 1]

@@ -61,6 +61,8 @@ class WordSplitter:
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         pattern = next(p["pattern"]["Regex"] for p in vocabulary["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(pattern.replace(r"\s", " "))
+        #: Whether letters alone always make one word.
+        self._whole = r"|[\p{L}]+|" in pattern
         self._letters = str.maketrans(byte_letters())
 
     @staticmethod
@@ -71,6 +73,11 @@ class WordSplitter:
 
     def words(self, chunk: str) -> Iterator[tuple[str, int | None]]:
         """A chunk's words in byte letters, each with None; special tokens come with their id."""
+        if chunk.isascii() and chunk.isprintable() and "<" not in chunk:  # every byte is its own letter
+            chunk = chunk.lower()
+            for word in [chunk] if self._whole and chunk.isalpha() else self._words.findall(chunk):
+                yield word, None
+            return
         parts = self._special.split(chunk) if self._special and "<" in chunk else [chunk]
         for part in parts:
             if part in self.special:
