@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyframe.functions.calendar import date_literal
 from tallyframe.functions.text import folded_key, name_key
 from tallyframe.operators.joins import join_lookup
-from tallyframe.operators.lines import order_customers
 from tallyframe.operators.sales import customer_month_sales, order_sales
 
 
@@ -25,13 +24,14 @@ def monthly_customer_sketches(lines: DataFrame, headers: DataFrame, customers: D
 
     The sketches merge (``hll_union_agg``), so a dashboard can keep them per
     month and combine any range without rescanning lines. Lines are first
-    reduced to distinct (month, order) pairs map-side; each order names one
-    customer.
+    reduced to distinct (month, order) pairs map-side, then to distinct
+    (month, customer) pairs, and only these are looked up among the customers.
     """
     orders = lines.select(
         F.year("modified_at").alias("year"), F.month("modified_at").alias("month"), "order_id"
     ).distinct()
-    joined = orders.join(order_customers(headers, customers), "order_id")
+    pairs = orders.join(headers.select("order_id", "customer_id"), "order_id").select("year", "month", "customer_id").distinct()
+    joined = pairs.join(customers.select("customer_id"), "customer_id", "left_semi")
     return joined.groupBy("year", "month").agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch"))
 
 
@@ -110,7 +110,10 @@ def sampled_monthly_revenue(
         F.sum(total).alias("_s"),
         F.sum(total * total).alias("_s2"),
     )
-    joined = per_order.join(order_customers(headers, customers), "order_id")
+    per_customer = per_order.join(headers.select("order_id", "customer_id"), "order_id").groupBy(
+        "year", "month", "customer_id"
+    ).agg(*[F.sum(c).alias(c) for c in ("_n", "_s", "_s2")])
+    joined = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
     grouped = joined.groupBy("year", "month").agg(
         F.sum("_n").alias("sample_rows"),
         F.sum("_s").alias("_s"),

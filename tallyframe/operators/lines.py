@@ -66,9 +66,9 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
 
 def order_customers(headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """(order_id, customer_id) of headers whose customer exists."""
-    known = customers.select("customer_id")
-    return headers.select("order_id", "customer_id").join(known, "customer_id", "left_semi")
+    """(order_id, customer_id) of headers whose customer exists; a customer with very many orders is spread."""
+    known = customers.select("customer_id").distinct()
+    return join_lookup(headers.select("order_id", "customer_id"), known, "customer_id").select("order_id", "customer_id")
 
 
 def line_customers(lines: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -86,19 +86,12 @@ def orphan_lines(lines: DataFrame, headers: DataFrame, customers: DataFrame) ->
     lines (aggregated map-side) are checked against headers and customers,
     and only the failing orders are joined back to the lines.
     """
-    line_orders = lines.select("order_id").distinct()
-    known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    headed = headers.select("order_id", "customer_id").withColumn("_header", F.lit(True))
+    headed = headers.select("order_id").distinct().withColumn("_header", F.lit(True))
     failing = (
-        line_orders.join(headed, "order_id", "left")
-        .join(known, "customer_id", "left")
-        .where(F.col("_known").isNull())
-        .select(
-            "order_id",
-            F.when(F.col("_header").isNull(), F.lit("no_order"))
-            .otherwise(F.lit("no_customer"))
-            .alias("reason"),
-        )
+        lines.select("order_id").distinct()
+        .join(order_customers(headers, customers), "order_id", "left_anti")
+        .join(headed, "order_id", "left")
+        .select("order_id", F.when(F.col("_header"), "no_customer").otherwise("no_order").alias("reason"))
     )
     rows = lines.select("line_id", "order_id", "modified_at")
     return join_lookup(rows, failing, "order_id").select("line_id", "order_id", "modified_at", "reason")

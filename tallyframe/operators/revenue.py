@@ -7,9 +7,9 @@ discounted-line count covers every line of the month.
 
 Plan shape: lines are first summed per (month, order) — a map-side partial
 aggregate, so the blanket order that carries a tenth of all lines shuffles a
-handful of rows — then joined to the (order, customer) pairs that resolve,
-summed per (month, customer) and reduced per month, where the distinct
-customer count is a plain count. A single month is selected with a half-open range on
+handful of rows — then joined to the order headers, summed per (month,
+customer), checked against the customers and reduced per month, where the
+distinct customer count is a plain count. A single month is selected with a half-open range on
 ``modified_at``, compared as it is stored instead of through ``year()`` and ``month()``.
 """
 
@@ -20,9 +20,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.calendar import month_bounds, shift_years, ts_literal
+from tallyframe.functions.calendar import date_literal, month_bounds, shift_years, ts_literal
 from tallyframe.functions.money import line_discount, line_gross
-from tallyframe.operators.lines import current_lines, order_customers
+from tallyframe.operators.lines import current_lines
 
 SNAPSHOT_COLUMNS = [
     "snapshot_at", "source", "year", "month", "gross_amount", "discount_amount",
@@ -47,15 +47,21 @@ def _per_customer(per_order: DataFrame, headers: DataFrame, customers: DataFrame
     Lines whose order or customer is unknown form the NULL customer's row.
     Summing per customer first gives the distinct customer count as a plain
     count in the next step, instead of a distinct aggregate beside the sums.
+    Customers are looked up after summing, so one with very many orders brings
+    a single row per key.
     """
-    resolved = per_order.join(order_customers(headers, customers), "order_id", "left")
-    return resolved.groupBy(*keys, "customer_id").agg(
+    resolved = per_order.join(headers.select("order_id", "customer_id"), "order_id", "left")
+    summed = resolved.groupBy(*keys, "customer_id").agg(
         F.sum("_lines").alias("_lines"),
         F.sum("_discounted").alias("_discounted"),
         F.sum("_gross").alias("_gross"),
         F.sum("_discount").alias("_discount"),
         F.sum("_net").alias("_net"),
     )
+    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    return summed.join(known, "customer_id", "left").withColumn(
+        "customer_id", F.when(F.col("_known"), F.col("customer_id"))
+    )
 
 
 def _measures() -> list[Column]:
@@ -70,14 +76,20 @@ def _measures() -> list[Column]:
     ]
 
 
-def month_lines(lines: DataFrame, as_of: datetime, years_back: int = 0) -> DataFrame:
+def month_lines(lines: DataFrame, as_of: datetime, years_back: int = 0, day_column: str | None = None) -> DataFrame:
     """Line rows modified in the month of ``as_of`` shifted back ``years_back`` years.
 
     A half-open range on ``modified_at``. Parquet scans do not skip row groups by
-    a timestamp without time zone, so the column is read over the whole table.
+    a timestamp without time zone, so that range alone reads the whole table.
+    ``day_column`` names a DATE column holding the day of ``modified_at``; a scan
+    skips the files and row groups, or the partitions, whose days lie outside the month.
     """
     start, nxt = month_bounds(shift_years(as_of, -years_back))
-    return lines.where((F.col("modified_at") >= ts_literal(start)) & (F.col("modified_at") < ts_literal(nxt)))
+    rows = lines.where((F.col("modified_at") >= ts_literal(start)) & (F.col("modified_at") < ts_literal(nxt)))
+    if day_column is None:
+        return rows
+    day = F.col(day_column)
+    return rows.where((day >= date_literal(start)) & (day < date_literal(nxt)))
 
 
 def discounted_lines(lines: DataFrame) -> DataFrame:
@@ -105,15 +117,18 @@ def monthly_revenue(
     as_of: datetime,
     source: str,
     years_back: int = 0,
+    day_column: str | None = None,
 ) -> DataFrame:
     """One row of revenue measures for the month of ``as_of`` shifted back ``years_back`` years.
 
+    ``day_column`` lets the scan skip other months, as in ``month_lines``.
+
     Always exactly one row: a month without lines has NULL year, month and
     amounts and zero counts.
     """
     snapshot_at = shift_years(as_of, -years_back)
     start, _ = month_bounds(snapshot_at)
-    per_order = _per_order(month_lines(lines, as_of, years_back), [])
+    per_order = _per_order(month_lines(lines, as_of, years_back, day_column), [])
     any_line = F.count(F.lit(1)) > 0
     row = _per_customer(per_order, headers, customers, []).agg(
         F.when(any_line, F.lit(start.year)).alias("year"),

@@ -189,18 +189,18 @@ def warehouse_star_report(
 ) -> DataFrame:
     """Sales per year, employee region and shipping company through the star joins.
 
-    The fact is first summed per (customer, employee, shipper, date), which
-    the region and shipper joins cannot split; the customer dimension only
-    decides whether a row survives, so it is a semi-join.
+    The customer dimension only decides whether a row survives, so it is a
+    semi-join. What survives is summed per (employee, shipper, date) before the
+    other joins, so their few keys meet a bounded number of rows.
     """
-    rolled = fact.groupBy("customer_id", "employee_id", "shipper_id", "date_id").agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("subtotal").alias("subtotal"),
-        F.sum("total").alias("total"),
-    )
+
+    def rolled(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("order_count", "line_count", "subtotal", "total")])
+
+    keys = ["employee_id", "shipper_id", "date_id"]
+    known = rolled(fact, "customer_id", *keys).join(customers_dim.select("customer_id"), "customer_id", "left_semi")
     joined = (
-        rolled.join(customers_dim.select("customer_id"), "customer_id", "left_semi")
+        rolled(known, *keys)
         .join(employees_dim.select("employee_id", "region"), "employee_id")
         .join(shippers_dim.select("shipper_id", "shipper_name"), "shipper_id")
         .join(dates_dim.select("date_id", "year"), "date_id")

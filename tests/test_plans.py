@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyframe.operators.revenue import month_lines
 from tallyframe.plans import estimates, lines, loans, revenue, sales, warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -46,6 +48,36 @@ def test_month_filter_reaches_the_scan(spark, tiny):
     assert "GreaterThanOrEqual(modified_at" in scan and "LessThan(modified_at" in scan
 
 
+def test_month_is_read_alone_where_lines_have_a_day(spark, tiny, tmp_path):
+    lines = spark.read.parquet(f"{tiny}/order_lines.parquet")
+    path = f"file://{tmp_path}/by-day"
+    lines.withColumn("day", F.to_date("modified_at")).repartitionByRange(16, "day").write.parquet(path)
+    clustered, month = spark.read.parquet(path), lines.where("modified_at IS NOT NULL").first()["modified_at"]
+
+    def run(df):
+        """The result and the rows that the scan handed on."""
+        rows = df._jdf.collectAsList().size()
+        return rows, df._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    every, scanned = run(month_lines(clustered, month))
+    again, read = run(month_lines(clustered, month, day_column="day"))
+    assert every == again > 0
+    assert read < scanned / 4
+
+
+def test_customers_are_looked_up_after_summing(spark, tiny):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (revenue.revenue_history, estimates.approx_customers_per_month, estimates.sampled_monthly_revenue):
+            plan = query(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+            lookup = next(k for k, line in enumerate(plan) if "Join" in line)
+            assert "customer_id" in plan[lookup]
+            assert "Aggregate [" in plan[lookup + 1] or "Aggregate [" in plan[lookup + 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_latest_version_and_top_k_limit_before_shuffle(spark, tiny):
     for query in (lines.current_order_lines, sales.top_customers_by_year, sales.top_products_by_month):
         assert "WindowGroupLimit" in executed(query(spark, tiny)) and "Partial" in executed(query(spark, tiny))
