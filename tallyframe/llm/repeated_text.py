@@ -284,7 +284,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "count")).alias("at")
     )
     tiles = kinds.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    wanted = kinds.join(tiles, "anchor").select(
+    wanted = join_lookup(kinds, tiles, "anchor", spread_by=["content"]).select(
         "at.*", "anchor", "tiles", F.pmod(F.xxhash64("content"), F.col("tiles")).cast("int").alias("tile")
     )
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor", "tile", "tiles")).alias("runs"))
