@@ -1,20 +1,22 @@
-"""Benchmark items that leaked into documents, also reworded ones, by latent semantic retrieval.
-
-Texts are read as passages of ``2 * BLOCK`` words, each half over the last, and
-passages as TF-IDF vectors. Words are counted over all documents; one found in
-more than every ``STOP``-th block weighs nothing. A randomised singular value
-decomposition of the benchmark's passages, summed up by Spark in two passes,
-gives the directions in which items differ. Every passage of every document is
-projected on them and compared with the items' passages by cosine; that search
-only proposes. A proposal counts if the item's words and the text around the
-passage have a long enough common subsequence: ``COPIED`` of the item alone, or
-``REWORDED`` of it together with its answer (its last words).
+"""Benchmark items that leaked into documents: every exact copy, and reworded ones by latent semantic retrieval.
+
+An exact copy has an item's words one after another, whatever spaces and marks
+separate them. All of these are found by hashes of word runs.
+
+For reworded items texts are read as passages of ``2 * BLOCK`` words, each half
+over the last, and passages as TF-IDF vectors, with words counted over all
+documents; one found in more than every ``STOP``-th block weighs nothing. A randomised singular value decomposition of
+the benchmark's passages, summed up by Spark in two passes, gives the directions
+in which items differ. Every passage of every document is projected on them,
+brought to length 1 and compared with the items' passages; that search only
+proposes. A proposal counts if the item's words and the text around the passage
+have a long enough common subsequence: ``COPIED`` of the item alone, or
+``REWORDED`` of it together with its answer (its last words). Items with fewer
+than ``LEAST_WORDS`` words, null ones included, are too short to tell and are skipped.
 
 The benchmark is handled in parts of at most ``PART_ITEMS`` items, so what goes
 to the tasks has a bounded size however large it grows. Case does not matter,
-and anything but letters and digits separates words. Null and empty texts hold
-no leak; items with fewer than ``LEAST_WORDS`` words, null ones included, are
-too short to tell and are skipped.
+and anything but letters and digits separates words. Null and empty texts hold no leak.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from tallyframe.llm.text_bytes import Piece, pieces, range_hash, running_hash, w
 BLOCK = 16
 STOP = 25
 DIRECTIONS = 256
-LEAST_COSINE = 0.2
+LEAST_COSINE = 0.5
 COPIED = 0.8
 REWORDED = 0.5
 ANSWER_WORDS = 6
@@ -91,13 +93,11 @@ def _joined(values: np.ndarray, row: np.ndarray) -> np.ndarray:
 
 
 def passages(numbers: np.ndarray, first: np.ndarray, terms: Terms, basis: np.ndarray, least: int = 1):
-    """Vectors of all passages with ``least`` or more weighty words of the benchmark: start word, row, vector."""
+    """Projections of all passages with ``least`` or more words of the benchmark: start word, row, vector."""
     start, row = _blocks(first)
     if not len(start):
         return start, row, np.zeros((0, basis.shape[1]), np.float32)
-    weight = terms.weight[numbers]
-    norm = np.sqrt(_joined(np.add.reduceat(weight * weight, start), row))
-    known = np.flatnonzero((weight > 0) & (numbers < len(terms.hashes)))
+    known = np.flatnonzero((terms.weight[numbers] > 0) & (numbers < len(terms.hashes)))
     block = np.searchsorted(start, known, "right") - 1
     count = _joined(np.bincount(block, minlength=len(start)), row)
     chosen = np.flatnonzero(count >= least)
@@ -113,7 +113,54 @@ def passages(numbers: np.ndarray, first: np.ndarray, terms: Terms, basis: np.nda
             own = np.flatnonzero(place == k)
             half[block[own]] += weighted[numbers[known[own]]]
     follows = (np.append(row, -1)[chosen + 1] == row[chosen])[:, None]
-    return start[chosen], row[chosen], (half[chosen] + half[chosen + 1] * follows) / np.maximum(norm[chosen], 1e-9)[:, None]
+    return start[chosen], row[chosen], half[chosen] + half[chosen + 1] * follows
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+class Copies:
+    """Finds exact copies of items: by their first words, then by all of them."""
+
+    def __init__(self, items: list[list[int]]):
+        self.own = np.array([k for k, words in enumerate(items) if words], np.int64)
+        hashes, starts = [], []
+        for k in self.own:
+            total, n = running_hash(np.array(items[k], np.uint64)), len(items[k])
+            ends = np.array([min(n, LEAST_WORDS), n])
+            starts.append((int(ends[0]), int(range_hash(total, np.zeros(1, np.int64), ends[:1])[0]), n))
+            hashes.append(int(range_hash(total, np.zeros(1, np.int64), ends[1:])[0]))
+        hashes = np.array(hashes, np.uint64)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.own = hashes[order], self.own[order]
+        #: For each number of first words: their hashes, ascending, and the lengths of items that start so.
+        self.starts = {}
+        for size in {s[0] for s in starts}:
+            firsts = sorted({s[1:] for s in starts if s[0] == size})
+            self.starts[size] = np.array([f[0] for f in firsts], np.uint64), np.array([f[1] for f in firsts])
+
+    def search(self, found: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+        """Row and item of every copy."""
+        total, out = running_hash(found), set()
+        for size, (hashes, lengths) in self.starts.items():
+            at = np.arange(max(len(found) - size + 1, 0))
+            at, k = _equal(range_hash(total, at, at + size), hashes)
+            row, until = np.searchsorted(first, at, "right") - 1, at + lengths[k]
+            inside = until <= first[row + 1]
+            place, item = _equal(range_hash(total, at[inside], until[inside]), self.hashes)
+            out.update(zip(row[inside][place].tolist(), self.own[item].tolist(), strict=True))
+        return out
+
+
+def _equal(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all equal pairs in ``values`` and in ``keys``, which ascend."""
+    bits = np.zeros(1 << 16, bool)
+    bits[(keys >> np.uint64(48)).astype(np.int64)] = True
+    likely = np.flatnonzero(bits[(values >> np.uint64(48)).astype(np.int64)])
+    low, high = (np.searchsorted(keys, values[likely], side) for side in ("left", "right"))
+    count = high - low
+    return np.repeat(likely, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
 
 
 def common_words(masks: dict[int, int], n: int, text: list[int]) -> int:
@@ -143,20 +190,31 @@ class Index:
     query_item: np.ndarray
     items: list[list[int]]
     ids: list
+    copies: Copies
 
     def search(self, piece: Piece) -> Iterator[tuple[int, int, float, bool]]:
         """Row, item, share of the item found, and whether its answer is there, for every leak."""
         found, first = word_hashes(piece)
+        done = self.copies.search(found, first)
+        for r, item in done:
+            yield r, item, 1.0, True
+        if not len(self.queries):
+            return
         start, row, vectors = passages(self.terms.number(found), first, self.terms, self.basis, 2)
-        done = set()
+        sets, longest = [set(words) for words in self.items], max(map(len, self.items))
         for low in range(0, len(start), 4096):
-            near = vectors[low : low + 4096] @ self.queries.T >= LEAST_COSINE
-            for p, q in zip(*np.nonzero(near), strict=True):
+            near = _unit(vectors[low : low + 4096]) @ self.queries.T >= LEAST_COSINE
+            last, around = -1, set()
+            for p, q in zip(*(x.tolist() for x in np.nonzero(near)), strict=True):
                 r, item = int(row[low + p]), int(self.query_item[q])
                 if (r, item) in done:
                     continue
                 words, n = self.items[item], len(self.items[item])
                 at = int(start[low + p])
+                if p != last:
+                    last, around = p, set(found[max(first[r], at - longest) : min(first[r + 1], at + 2 * BLOCK + longest)].tolist())
+                if len(sets[item] - around) > (1 - REWORDED) * n:  # too few of its words are near in any order
+                    continue
                 text = found[max(first[r], at - n) : min(first[r + 1], at + 2 * BLOCK + n)].tolist()
                 share = common_words(_masks(words), n, text) / n
                 if share >= REWORDED:
@@ -196,7 +254,8 @@ def _apply_passages(terms: Terms, guess: np.ndarray):
                 start, row, vectors = passages(numbers, first, terms, guess)
                 for at, r, vector in zip(start, row, vectors, strict=True):
                     own = numbers[at : min(at + 2 * BLOCK, first[r + 1])]
-                    np.add.at(total, own, terms.weight[own][:, None] * vector)
+                    weight = terms.weight[own]
+                    np.add.at(total, own, weight[:, None] * (vector / max(weight @ weight, 1e-9)))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     return run
@@ -229,16 +288,16 @@ def _build_index(docs: DataFrame, items: DataFrame) -> Index | None:
     for row in counts.collect():
         seen[row["term"]] = row["n"]
     blocks = max(seen[-1], 1.0)
-    weight = np.where(seen * STOP > blocks, 0, np.log((blocks + STOP) / (seen + 1)))
-    weight[-1] = np.median(weight[:-1][weight[:-1] > 0]) if (weight[:-1] > 0).any() else 1.0
-    terms.weight = weight.astype(np.float32)
+    terms.weight = np.where(seen * STOP > blocks, 0, np.log((blocks + STOP) / (seen + 1))).astype(np.float32)
     basis = directions(items, terms)
     queries, owner = [], []
     for piece, found, first in parts:
-        _, row, vectors = passages(terms.number(found), first, terms, basis)
-        queries.append(vectors)
-        owner.append(row + piece.first)
-    return Index(terms, basis, np.concatenate(queries), np.concatenate(owner), own, rows["item_id"].tolist())
+        start, row, vectors = passages(terms.number(found), first, terms, basis)
+        # An item's last block alone is also in the passage before it, so it is searched for only if there is no other.
+        used = (np.diff(first)[row] >= LEAST_WORDS) & ((start == first[row]) | (start + BLOCK < first[row + 1]))
+        queries.append(_unit(vectors[used]))
+        owner.append(row[used] + piece.first)
+    return Index(terms, basis, np.concatenate(queries), np.concatenate(owner), own, rows["item_id"].tolist(), Copies(own))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",

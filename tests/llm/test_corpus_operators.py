@@ -258,6 +258,23 @@ def test_leaks_copied_and_reworded(spark, nothing):
     assert leaks.find_leaks(docs, benchmark.where("item_id > 19")).count() == 0
 
 
+def test_leaks_of_a_large_benchmark(spark):
+    rng = random.Random(9)
+    known = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9))) for _ in range(9_000)]
+    items = [(k, " ".join(rng.choices(known, k=30))) for k in range(2_000)]
+    rows = [(k, f"{prose(rng, words=100)} {text} {prose(rng, words=100)}") for k, text in items]
+    for k in range(0, 2_000, 20):
+        words = items[k][1].split()
+        words[1:24:4] = ["other"] * 6
+        rows.append((2_000 + k, " ".join([prose(rng, words=100), *words, prose(rng, words=100)])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    found = leaks.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string"), part_items=4_000)
+    pairs = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert {(k, k) for k in range(2_000)} <= pairs
+    assert len(pairs & {(2_000 + k, k) for k in range(0, 2_000, 20)}) >= 98
+    assert all(d % 2_000 == i for d, i in pairs)
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     kept = corpus_pipeline.run(spark, tiny)
