@@ -5,7 +5,8 @@ separate them. All of these are found by hashes of word runs.
 
 For reworded items texts are read as passages of ``2 * BLOCK`` words, each half
 over the last, and passages as TF-IDF vectors, with words counted over all
-documents; one found in more than every ``STOP``-th block weighs nothing. A randomised singular value decomposition of
+documents. Even the most frequent word keeps a little weight, since it may owe
+its frequency to copies of an item. A randomised singular value decomposition of
 the benchmark's passages, summed up by Spark in two passes, gives the directions
 in which items differ. Every passage of every document is projected on them,
 brought to length 1 and compared with the items' passages; that search only
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.text_bytes import Piece, pieces, range_hash, running_hash, words
 
 BLOCK = 16
-STOP = 25
+LEAST_WEIGHT = 0.3
 DIRECTIONS = 256
 LEAST_COSINE = 0.5
 COPIED = 0.8
@@ -97,7 +98,7 @@ def passages(numbers: np.ndarray, first: np.ndarray, terms: Terms, basis: np.nda
     start, row = _blocks(first)
     if not len(start):
         return start, row, np.zeros((0, basis.shape[1]), np.float32)
-    known = np.flatnonzero((terms.weight[numbers] > 0) & (numbers < len(terms.hashes)))
+    known = np.flatnonzero(numbers < len(terms.hashes))
     block = np.searchsorted(start, known, "right") - 1
     count = _joined(np.bincount(block, minlength=len(start)), row)
     chosen = np.flatnonzero(count >= least)
@@ -255,7 +256,7 @@ def _apply_passages(terms: Terms, guess: np.ndarray):
                 for at, r, vector in zip(start, row, vectors, strict=True):
                     own = numbers[at : min(at + 2 * BLOCK, first[r + 1])]
                     weight = terms.weight[own]
-                    np.add.at(total, own, weight[:, None] * (vector / max(weight @ weight, 1e-9)))
+                    np.add.at(total, own, weight[:, None] * (vector / (weight @ weight)))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     return run
@@ -288,7 +289,7 @@ def _build_index(docs: DataFrame, items: DataFrame) -> Index | None:
     for row in counts.collect():
         seen[row["term"]] = row["n"]
     blocks = max(seen[-1], 1.0)
-    terms.weight = np.where(seen * STOP > blocks, 0, np.log((blocks + STOP) / (seen + 1))).astype(np.float32)
+    terms.weight = np.maximum(np.log((blocks + 1) / (seen + 1)), LEAST_WEIGHT).astype(np.float32)
     basis = directions(items, terms)
     queries, owner = [], []
     for piece, found, first in parts:

@@ -275,6 +275,16 @@ def test_leaks_of_a_large_benchmark(spark):
     assert all(d % 2_000 == i for d, i in pairs)
 
 
+def test_leaks_found_however_often_copied(spark):
+    rng = random.Random(10)
+    item = "which metal melts when held in a warm hand yet boils far above iron red heat answer gallium of course"
+    changed = item.replace("metal", "element").replace("held", "kept").replace("iron", "any")
+    rows = [(k, f"{prose(rng)} {[item, changed, ''][k % 3]} {prose(rng, words=20)}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = leaks.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {k for k in range(300) if k % 3 < 2}
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     kept = corpus_pipeline.run(spark, tiny)
