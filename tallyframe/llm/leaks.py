@@ -1,7 +1,7 @@
 """Benchmark items that leaked into documents: every exact copy, and reworded ones by latent semantic retrieval.
 
 An exact copy has an item's words one after another, whatever spaces and marks
-separate them. All of these are found by hashes of word runs.
+separate them. All of these are found, of items of any length, by hashes of word runs.
 
 For reworded items texts are read as passages of ``2 * BLOCK`` words, each half
 over the last, and passages as TF-IDF vectors, with words counted over all
@@ -13,25 +13,29 @@ brought to length 1 and compared with the items' passages; that search only
 proposes. A proposal counts if the item's words and the text around the passage
 have a long enough common subsequence: ``COPIED`` of the item alone, or
 ``REWORDED`` of it together with its answer (its last words). Items with fewer
-than ``LEAST_WORDS`` words, null ones included, are too short to tell and are skipped.
+than ``LEAST_WORDS`` words are too short to be told when reworded, so only their
+exact copies count.
 
 The benchmark is handled in parts of at most ``PART_ITEMS`` items, so what goes
 to the tasks has a bounded size however large it grows. Case does not matter,
-and anything but letters and digits separates words. Null and empty texts hold no leak.
+and anything but letters and digits separates words. In scripts written without
+spaces every character is a word. Null and empty texts hold no leak, and items
+without any word have no copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text_bytes import Piece, pieces, range_hash, running_hash, words
+from tallyframe.llm.text_bytes import Piece, pieces, range_hash, running_hash
 
 BLOCK = 16
 LEAST_WEIGHT = 0.3
@@ -44,16 +48,51 @@ ANSWER_SHARE = 0.8
 LEAST_WORDS = 8
 PART_ITEMS = 2_000
 
-_gap = np.ones(256, bool)
-_gap[128:] = _gap[48:58] = _gap[65:91] = _gap[97:123] = False
-_small = np.arange(256, dtype=np.uint8)
-_small[65:91] += 32
+_WORD = r"[\p{L}\p{M}\p{N}]"
+_SPACELESS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Javanese}\p{Balinese}]"
+_LAST = 0x323B0  # no letters or digits from here on
+
+
+@lru_cache(maxsize=1)
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Each character's small form, and its kind: 0 separates words, 1 is part of one, 2 is a word."""
+    every = "".join(map(chr, range(_LAST)))
+    small, kind = np.arange(_LAST + 1, dtype=np.uint32), np.zeros(_LAST + 1, np.uint8)
+    for k, c in enumerate(every):
+        for form in (c.lower(), c.lower().casefold()):  # the second joins the two small sigmas
+            if len(form) == 1:
+                small[k] = ord(form)
+    for value, found in ((1, f"{_WORD}+"), (2, f"(?:(?={_WORD}){_SPACELESS})+")):
+        for run in regex.finditer(found, every):
+            kind[run.start() : run.end()] = value
+    return small, kind
+
+
+def _decoded(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece's characters, and each row's start and end among them."""
+    data = piece.data
+    wide = np.flatnonzero(data >= 0xC0)
+    inner = np.flatnonzero((data & 0xC0) == 0x80)
+    if not len(wide) and not len(inner):
+        return data, piece.starts, piece.ends
+    code, padded = data.astype(np.uint32), np.append(data, np.zeros(3, np.uint8))
+    a, b, c, d = (padded[wide + k].astype(np.uint32) & (0xFF if k == 0 else 0x3F) for k in range(4))
+    three, four = (a & 0xF) << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d
+    code[wide] = np.minimum(np.where(a < 0xE0, (a & 0x1F) << 6 | b, np.where(a < 0xF0, three, four)), _LAST)
+    return np.delete(code, inner), piece.starts - np.searchsorted(inner, piece.starts), piece.ends - np.searchsorted(inner, piece.ends)
 
 
 def word_hashes(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, and each row's first word (with the word count last)."""
-    at, until, first = words(piece, _gap)
-    return range_hash(running_hash(_small[piece.data]), at, until), first
+    small, kinds = _characters()
+    data, starts, ends = _decoded(piece)
+    kind = kinds[data]
+    joined = np.zeros(len(data) + 1, bool)  # whether a character goes on with the word before it
+    joined[1:-1] = (kind[1:] == 1) & (kind[:-1] == 1)
+    joined[starts] = joined[ends] = False
+    at = np.flatnonzero((kind > 0) & ~joined[:-1])
+    until = np.flatnonzero((kind > 0) & ~joined[1:]) + 1
+    return range_hash(running_hash(small[data]), at, until), np.searchsorted(at, np.append(starts, len(data)))
 
 
 @dataclass
@@ -306,7 +345,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``share`` of its words in order, ``answer`` found."""
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
-    items = items.where(F.size(F.split("text", r"[^\p{L}\p{N}]+")) >= LEAST_WORDS)
     parts = max(1, -(-items.count() * 5 // (part_items * 4)))  # hashed parts differ a little in size
     kinds = [x.schema[c].dataType.simpleString() for x, c in ((texts, "doc_id"), (items, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double, answer boolean"

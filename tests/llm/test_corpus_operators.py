@@ -285,6 +285,17 @@ def test_leaks_found_however_often_copied(spark):
     assert {r["doc_id"] for r in found.collect()} == {k for k in range(300) if k % 3 < 2}
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Émile?", "水的沸点是多少度？", "日本で一番高い山は何ですか", "เมืองหลวงของประเทศไทยคืออะไร", "?!", ""]
+    texts = [
+        "He asked: “who wrote émile” and left.", "Who never wrote Émile?", "大家都知道水的沸点是多少度吗。", "水的冰点是多少度？",
+        "問題、日本で一番高い山は何ですか。富士山", "ถามว่าเมืองหลวงของประเทศไทยคืออะไรครับ", "who", "wrote Émile? Who", "",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = leaks.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect() if r["share"] == 1} == {(0, 0), (2, 1), (4, 2), (5, 3)}
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     kept = corpus_pipeline.run(spark, tiny)
