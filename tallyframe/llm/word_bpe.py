@@ -69,7 +69,8 @@ class WordSplitter:
     def chunks(text: str) -> list[str]:
         if any(s in text for s in _SEPARATORS):
             return [c for c in _SPACES.split(text) if c]
-        return (text.lower() if text.isascii() else text).split()
+        # Special tokens count only as they are written, so a text that may hold some keeps its capitals here.
+        return (text.lower() if text.isascii() and "<" not in text else text).split()
 
     def words(self, chunk: str) -> Iterator[tuple[str, int | None]]:
         """A chunk's words in byte letters, each with None; special tokens come with their id."""

@@ -186,6 +186,14 @@ def test_tokens_match_the_library(docs, nothing, texts):
     assert word_bpe.encode_documents(nothing, content).count() == 0
 
 
+def test_special_tokens_count_only_as_written(spark):
+    content = vocabulary()
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|> B", "A<|EndOfText|>B <|startoftext|>", "é <|ENDOFTEXT|> b", "X < Y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found, library = by_id(word_bpe.encode_documents(docs, content)), Tokenizer.from_str(content)
+    assert [found[k]["ids"] for k in range(len(texts))] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_automaton_on_random_words():
     content, rng = vocabulary(), random.Random(5)
     automaton, library = word_bpe.TokenAutomaton(json.loads(content)), Tokenizer.from_str(content)
