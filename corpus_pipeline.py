@@ -24,15 +24,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near copies.
+
+    Rows are numbered and stored first, so that just one stays where ids repeat or are null; a null id comes last.
+    """
+    path = f"{run_folder(spark, 'numbered')}/documents"
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.withColumn("place", place).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    copies = simhash.near_duplicates(numbered, id_column="place").where("doc_id != component_id")
+    copies = copies.select(F.col("doc_id.number").alias("copy"))
+    return numbered.join(copies, F.col("place.number") == F.col("copy"), "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return leaks.drop_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -340,23 +340,46 @@ def _build_index(docs: DataFrame, items: DataFrame) -> Index | None:
     return Index(terms, basis, np.concatenate(queries), np.concatenate(owner), own, rows["item_id"].tolist(), Copies(own))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               part_items: int = PART_ITEMS) -> DataFrame:
-    """One row per document and leaked item: ``doc_id``, ``item_id``, ``share`` of its words in order, ``answer`` found."""
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+def _indexes(texts: DataFrame, benchmark: DataFrame, part_items: int) -> Iterator[Index]:
+    """An index for every part of the benchmark that holds any words."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
     parts = max(1, -(-items.count() * 5 // (part_items * 4)))  # hashed parts differ a little in size
-    kinds = [x.schema[c].dataType.simpleString() for x, c in ((texts, "doc_id"), (items, "item_id"))]
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double, answer boolean"
-    found = []
     for part in range(parts):
         index = _build_index(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part))
         if index is not None:
-            shared = docs.sparkSession.sparkContext.broadcast(index)
-            found.append(texts.mapInArrow(_search(shared), schema))
+            yield index
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               part_items: int = PART_ITEMS) -> DataFrame:
+    """One row per document and leaked item: ``doc_id``, ``item_id``, ``share`` of its words in order, ``answer`` found."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    kinds = [x.schema[c].dataType.simpleString() for x, c in ((texts, "doc_id"), (benchmark, "item_id"))]
+    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double, answer boolean"
+    context = docs.sparkSession.sparkContext
+    found = [texts.mapInArrow(_search(context.broadcast(x)), schema) for x in _indexes(texts, benchmark, part_items)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", part_items: int = PART_ITEMS) -> DataFrame:
+    """The rows of ``docs`` that hold no item. Each is judged where it is read, so ids may repeat or be null."""
+    kept = docs
+    for index in _indexes(docs.select(F.col(text_column).alias("text")), benchmark, part_items):
+        kept = kept.mapInArrow(_clean(docs.sparkSession.sparkContext.broadcast(index), text_column), docs.schema)
+    return kept
+
+
+def _clean(shared, text_column: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            for piece in pieces(batch.column(text_column)):
+                clean[[piece.first + r for r in {leak[0] for leak in shared.value.search(piece)}]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value

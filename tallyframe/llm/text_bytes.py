@@ -86,7 +86,7 @@ def words(piece: Piece, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarr
 
 
 def _power(name: str, root: np.uint64, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, PIECE_BYTES + 1), root, np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps)

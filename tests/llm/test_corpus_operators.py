@@ -304,6 +304,20 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect() if r["share"] == 1} == {(0, 0), (2, 1), (4, 2), (5, 3)}
 
 
+def test_stages_judge_rows_with_repeated_and_null_ids(spark, scratch):
+    rng = random.Random(11)
+    one, two, three, item = prose(rng, "en", 90), prose(rng, "de", 90), prose(rng, "en", 90), "which river runs through the old town of Basel"
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, two[::-1]), (3, three), (4, three)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch).collect()
+    assert {tuple(r) for r in kept} == {(1, one), (None, two), (3, two[::-1]), (3, three)} and len(kept) == 4
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"{one} {item} {two}"), (None, two), (5, f"{item} {one}"), (5, three), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_leaks(spark, docs, scratch).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, two), (5, three), (6, None)]))
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     kept = corpus_pipeline.run(spark, tiny)
