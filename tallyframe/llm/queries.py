@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import compression_quality, language, leaks, quality_rules, repeated_text, secrets, sharding, simhash, token_files, word_bpe
+from tallyframe.llm import (
+    compression_quality, exact_copies, language, leaks, lexical_search, quality_rules, repeated_text, secrets, sharding, simhash, token_files, word_bpe,
+)
 from tallyframe.sources.storage import run_folder
 
 
@@ -124,3 +126,14 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("item_ids").isNotNull().alias("contaminated"), F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
         F.coalesce("share", F.lit(0.0)).alias("share"),
     )
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, of which the one with the largest id stays."""
+    found = exact_copies.find_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=50)
