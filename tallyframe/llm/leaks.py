@@ -372,10 +372,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
 def _clean(shared, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = np.ones(batch.num_rows, bool)
             for piece in pieces(batch.column(text_column)):
-                clean[[piece.first + r for r in {leak[0] for leak in shared.value.search(piece)}]] = False
-            yield batch.filter(pa.array(clean))
+                clean = np.ones(len(piece), bool)
+                clean[[leak[0] for leak in shared.value.search(piece)]] = False
+                yield batch.slice(piece.first, len(piece)).filter(pa.array(clean))
 
     return run
 

@@ -268,10 +268,10 @@ def mask_secrets(docs: DataFrame, model: TagField | None, text_column: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(text_column)
-            found = [own for piece in pieces(column) for own in find(piece, model)]
-            texts = [masked(t.as_py(), own) if own else t.as_py() for t, own in zip(column, found, strict=True)]
             place = batch.schema.get_field_index(text_column)
-            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, column.type))
+            for piece in pieces(batch.column(place)):
+                own = batch.slice(piece.first, len(piece))
+                texts = [masked(t.as_py(), spans) if spans else t.as_py() for t, spans in zip(own.column(place), find(piece, model), strict=True)]
+                yield own.set_column(place, batch.schema.field(place), pa.array(texts, own.column(place).type))
 
     return docs.mapInArrow(run, docs.schema)

@@ -129,15 +129,19 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def map_text(
-    text: str, keep: list[str], fields: pa.Schema, measure: Callable[[Piece], dict[str, np.ndarray]]
+    text: str | Callable[[pa.RecordBatch], pa.Array], keep: list[str], fields: pa.Schema, measure: Callable[[Piece], dict[str, np.ndarray]]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function: the columns ``keep`` as they are, then ``fields`` as ``measure`` returns them."""
+    """A ``mapInArrow`` function: the columns ``keep`` as they are, then ``fields`` as ``measure`` returns them.
+
+    ``text`` is the text column's name, or a function that takes the texts from a batch. Rows
+    are handed back piece by piece, so no second copy of a large batch is ever held.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [measure(p) for p in pieces(batch.column(text))]
-            if found:
-                new = [pa.array(np.concatenate([f[x.name] for f in found]), type=x.type) for x in fields]
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + new, names=[*keep, *fields.names])
+            for piece in pieces(batch.column(text) if isinstance(text, str) else text(batch)):
+                found, own = measure(piece), batch.slice(piece.first, len(piece))
+                new = [pa.array(found[x.name], type=x.type) for x in fields]
+                yield pa.RecordBatch.from_arrays([own.column(c) for c in keep] + new, names=[*keep, *fields.names])
 
     return run

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Encodings of words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 450_000
 #: Texts' bytes per batch handed back to Spark.
 BATCH_BYTES = 4 << 20
 
@@ -62,7 +62,7 @@ class WordSplitter:
         pattern = next(p["pattern"]["Regex"] for p in vocabulary["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(pattern.replace(r"\s", " "))
         #: Whether letters alone always make one word.
-        self._whole = r"|[\p{L}]+|" in pattern
+        self.whole = r"|[\p{L}]+|" in pattern
         self._letters = str.maketrans(byte_letters())
 
     @staticmethod
@@ -76,7 +76,7 @@ class WordSplitter:
         """A chunk's words in byte letters, each with None; special tokens come with their id."""
         if chunk.isascii() and chunk.isprintable() and "<" not in chunk:  # every byte is its own letter
             chunk = chunk.lower()
-            for word in [chunk] if self._whole and chunk.isalpha() else self._words.findall(chunk):
+            for word in [chunk] if self.whole and chunk.isalpha() else self._words.findall(chunk):
                 yield word, None
             return
         parts = self._special.split(chunk) if self._special and "<" in chunk else [chunk]
@@ -86,7 +86,7 @@ class WordSplitter:
             else:
                 # Letter by letter: a capital sigma becomes the same small one at a word's end as elsewhere.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for word in self._words.findall(part):
+                for word in [part] if self.whole and part.isalpha() else self._words.findall(part):
                     yield word.encode().decode("latin-1").translate(self._letters), None
 
 
