@@ -18,6 +18,7 @@ null ids are all kept, nulls first.
 
 from __future__ import annotations
 
+import gc
 import json
 from array import array
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ PASS_PAIRS = 4_096
 LEAST_COUNT = 4
 #: A pass that shortens the shard by less than this share is the last.
 LEAST_GAIN = 0.03
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 _BINS = 18
 
@@ -131,18 +132,29 @@ class _Encodings(dict):
         self.split, self.model = WordSplitter(json.loads(vocabulary_json)), Tokenizer.from_str(vocabulary_json).model
         self._words: dict[str, bytes] = {}
 
+    def _word(self, word: str) -> bytes:
+        return array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
+        if chunk[-1] in ".,;:!?" and chunk[:-1].isalpha() and self.split.whole:  # a word and one mark
+            self[chunk] = ids = self[chunk[:-1]] + self[chunk[-1]]
+            return ids
         found = []
         for word, special in self.split.words(chunk):
-            ids = array("i", [special]).tobytes() if special is not None else self._words.get(word)
-            if ids is None:
-                ids = self._words[word] = array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
+            if special is not None:
+                ids = array("i", [special]).tobytes()
+            elif word.isascii():  # its own chunk
+                ids = self._word(word) if word == chunk else self[word]
+            else:
+                ids = self._words.get(word)
+                if ids is None:
+                    ids = self._words[word] = self._word(word)
             found.append(ids)
         self[chunk] = ids = b"".join(found)
         return ids
 
     def text(self, text: str | None) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) + len(self._words) > REMEMBERED_WORDS:
             self.clear()
             self._words.clear()
         return b"".join(map(self.__getitem__, self.split.chunks(text or "")))
@@ -162,6 +174,8 @@ def _pack(vocabulary_json: str, end_id: int, shard_tokens: int):
         known, part, number = _encodings(vocabulary_json), TaskContext.get().partitionId(), 0
         end = array("i", [end_id]).tobytes()
         docs, held, size = [], [], 0
+        # The word tables hold no cycles, and walking through them again and again takes a fifth of the time.
+        gc.disable()
 
         def shard() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<i4")
@@ -184,6 +198,7 @@ def _pack(vocabulary_json: str, end_id: int, shard_tokens: int):
                     docs, held, size, number = [], [], 0, number + 1
         if held:
             yield shard()
+        gc.enable()
 
     return run
 
