@@ -20,7 +20,7 @@ from __future__ import annotations
 import html
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.money import cents, decimal_to_units, round_half_away, to_units, units_to_decimal
@@ -38,7 +38,7 @@ def loan_rejection(loans: DataFrame) -> DataFrame:
     rate = F.col("annual_rate_pct")
     reason = (
         F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("bad_amount"))
-        .when(rate.isNull() | F.isnan(rate) | (rate < 0), F.lit("bad_rate"))
+        .when(rate.isNull() | F.isnan(rate) | (rate < 0) | (rate == float("inf")), F.lit("bad_rate"))
         .when(F.col("term_months").isNull() | (F.col("term_months") < 1), F.lit("bad_term"))
     )
     return loans.withColumn("reason", reason)
@@ -86,8 +86,10 @@ def _monthly_rate() -> Column:
 def _payment_units(rate: Column) -> Column:
     n = F.col("term_months").cast("double")
     amount = F.col("amount").cast("double")
-    annuity = amount * rate / (F.lit(1.0) - F.pow(F.lit(1.0) + rate, -n))
-    return to_units(F.when(rate == 0, amount / n).otherwise(annuity))
+    grown = F.lit(1.0) - F.pow(F.lit(1.0) + rate, -n)
+    # So small a rate that 1 + rate is 1: the same divisor without that sum.
+    divisor = F.when(grown == 0, -F.expm1(-n * F.log1p(rate))).otherwise(grown)
+    return to_units(F.when(rate == 0, amount / n).otherwise(amount * rate / divisor))
 
 
 def with_payment(loans: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -282,6 +284,43 @@ def loan_interest_totals(loans: DataFrame) -> DataFrame:
     )
 
 
+def loan_schedule_changes(loans: DataFrame, resubmissions: DataFrame) -> DataFrame:
+    """Each re-submitted request whose amount, rate or term differs from the valid request before it, both schedules side by side.
+
+    A loan's requests are its first one, then the re-submissions by ``applied_at`` and
+    ``resubmission_id``. Repeats count once, requests that can't be scheduled are
+    skipped, and re-submissions of unknown loans are left out.
+    """
+    first = loans.select(*LOAN_COLUMNS, F.lit(None).cast("bigint").alias("resubmission_id"))
+    again = resubmissions.distinct().join(loans.select("loan_id").distinct(), "loan_id", "left_semi")
+    requests = first.unionByName(again, allowMissingColumns=True)
+    # The request is what gets a schedule here, so it stands in for the loan's id.
+    request = F.struct("loan_id", F.col("resubmission_id").isNotNull().alias("again"), "applied_at", "resubmission_id")
+    balanced = with_balances(requests.withColumn("loan_id", request))
+    pay = F.col("payment_units")
+    interest = F.aggregate(
+        _periods(balanced), F.lit(0).cast("decimal(38,2)"),
+        lambda total, p: (total + cents(units_to_decimal(p["closing"] - p["opening"] + pay))).cast("decimal(38,2)"),
+    )
+    terms = ["amount", "annual_rate_pct", "term_months"]
+    shown = balanced.select(
+        "loan_id.*", F.struct(*terms).alias("terms"), cents(units_to_decimal(pay)).alias("payment"), interest.alias("interest"),
+        F.date_add("start_date", (F.col("term_months") - 1) * 30).alias("last_date"),
+    )
+    # A loan has a handful of requests, never a large share of all.
+    order = Window.partitionBy("loan_id").orderBy("again", "applied_at", "resubmission_id")
+    before = F.lag(F.struct("terms", "payment", "interest", "last_date")).over(order)
+    rows = shown.withColumn("old", before).where(F.col("old").isNotNull() & (F.col("old.terms") != F.col("terms")))
+    return rows.select(
+        "loan_id", "resubmission_id", "applied_at",
+        F.col("old.payment").alias("old_payment"), F.col("payment").alias("new_payment"),
+        (F.col("payment") - F.col("old.payment")).cast("decimal(19,2)").alias("payment_change"),
+        F.col("old.interest").alias("old_interest"), F.col("interest").alias("new_interest"),
+        (F.col("interest") - F.col("old.interest")).cast("decimal(38,2)").alias("interest_change"),
+        F.col("old.last_date").alias("old_last_date"), F.col("last_date").alias("new_last_date"),
+    )
+
+
 def loan_residuals(loans: DataFrame) -> DataFrame:
     """Loans whose four-place final state is not zero, with the shown last closing balance."""
     last = F.element_at("balances", -1)
@@ -379,7 +418,7 @@ def implied_annual_rate(loans: DataFrame, iterations: int = 80) -> DataFrame:
     target = F.col("shown_payment").cast("double")
 
     def payment_at(j: Column) -> Column:
-        return a * j / (F.lit(1.0) - F.pow(F.lit(1.0) + j, -n))
+        return a * j / -F.expm1(-n * F.log1p(j))  # also exact for rates near zero
 
     def halve(b: Column, _k: Column) -> Column:
         mid = (b["lo"] + b["hi"]) / 2

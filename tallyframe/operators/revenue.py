@@ -15,12 +15,14 @@ distinct customer count is a plain count. A single month is selected with a half
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.calendar import date_literal, month_bounds, shift_years, ts_literal
+from tallyframe.functions.calendar import date_literal, month_bounds, month_index, shift_years, ts_literal
 from tallyframe.functions.money import line_discount, line_gross
 from tallyframe.operators.lines import current_lines
 
@@ -170,3 +172,51 @@ def revenue_history_current(
 ) -> DataFrame:
     """``revenue_history`` over the latest version of each line only."""
     return revenue_history(current_lines(lines), headers, customers, as_of, source)
+
+
+def ledger_month_drift(
+    lines: DataFrame, headers: DataFrame, customers: DataFrame, snapshots: Sequence[datetime] | None = None
+) -> DataFrame:
+    """Months whose ledger snapshot differs from what their lines say now.
+
+    A snapshot saw the lines of its month that had been written by its time. All
+    snapshots are worked out in one pass: every line is marked as seen or not, the
+    sums per order keep the two apart, and the seen part then counts once for the
+    ledger and once for the present. ``snapshots`` are the ledger's run times, of
+    which the latest counts in each month; by default noon of every month's 15th.
+    """
+    month = F.date_trunc("month", "modified_at").cast("timestamp_ntz")
+    taken = month + F.expr("INTERVAL '14 12' DAY TO HOUR")
+    if snapshots is not None:
+        latest = {(s.year, s.month): s for s in sorted(snapshots)}
+        if not latest:
+            lines = lines.limit(0)
+        else:
+            pairs = [v for (y, m), s in latest.items() for v in (F.lit(12 * y + m - 1), ts_literal(s))]
+            taken = F.create_map(*pairs)[month_index(F.col("modified_at"))]
+    rows = lines.withColumn("snapshot_at", taken).where(F.col("snapshot_at").isNotNull())
+    keys = [F.year("modified_at").alias("year"), F.month("modified_at").alias("month"), "snapshot_at"]
+    per_order = _per_order(rows, [*keys, (F.col("modified_at") <= F.col("snapshot_at")).alias("seen")])
+    now, then = F.lit("current"), F.lit("ledger")
+    per_order = per_order.withColumn("side", F.explode(F.when(F.col("seen"), F.array(now, then)).otherwise(F.array(now)))).drop("seen")
+    sides = _per_customer(per_order, headers, customers, ["year", "month", "snapshot_at", "side"]).groupBy(
+        "year", "month", "snapshot_at", "side"
+    ).agg(*_measures())
+    measures = SNAPSHOT_COLUMNS[4:]
+    both = sides.groupBy("year", "month", "snapshot_at").agg(
+        *[F.max(F.when(F.col("side") == side, F.struct(*measures))).alias(side) for side in ("ledger", "current")]
+    )
+
+    def then_value(measure: str) -> Column:
+        # A snapshot before the month's first line holds no amounts and zero counts.
+        value = F.col(f"ledger.{measure}")
+        return F.coalesce(value, F.lit(0)) if measure.endswith("_count") else value
+
+    same = [then_value(m).eqNullSafe(F.col(f"current.{m}")) for m in measures]
+    net_then, net_now = F.col("ledger.net_amount"), F.col("current.net_amount")
+    return both.where(~reduce(Column.__and__, same)).select(
+        F.col("year").cast("int"), F.col("month").cast("int"), "snapshot_at",
+        net_then.alias("ledger_net_amount"), net_now.alias("current_net_amount"),
+        (F.coalesce(net_now, F.lit(0)) - F.coalesce(net_then, F.lit(0))).cast("decimal(38,4)").alias("net_change"),
+        then_value("line_count").alias("ledger_line_count"), F.col("current.line_count").alias("current_line_count"),
+    )

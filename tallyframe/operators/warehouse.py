@@ -316,29 +316,8 @@ def order_reference_check(
     )
 
 
-def order_fact_state(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per order with a header: its fact keys, line count and exact sums (no rounding yet).
-
-    Works on a batch or a stream of lines; sums of these rows over several
-    slices of the lines equal the rows computed over all of them.
-    """
-    price, qty, disc = F.col("unit_price"), F.col("quantity"), F.col("discount")
-    gross = line_gross(price, qty)
-    header_cols = headers.select(
-        "order_id", "customer_id", "employee_id", "shipper_id", F.col("order_date").alias("date_id"), "freight"
-    )
-    return lines.join(header_cols, "order_id").groupBy(
-        "order_id", "customer_id", "employee_id", "shipper_id", "date_id", "freight"
-    ).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(gross).cast("decimal(38,4)").alias("gross"),
-        F.sum(gross * disc).cast("decimal(38,8)").alias("discount"),
-        F.sum(line_subtotal(price, qty, disc)).cast("decimal(38,8)").alias("subtotal"),
-    )
-
-
 def fact_from_order_state(state: DataFrame) -> DataFrame:
-    """The order fact from ``order_fact_state`` rows: rounding only after all lines are summed."""
+    """The order fact from ``order_totals`` rows: rounding only after all lines are summed."""
     grouped = state.groupBy("customer_id", "employee_id", "shipper_id", "date_id", "freight").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("line_count").alias("line_count"),
@@ -358,7 +337,11 @@ def fact_from_order_state(state: DataFrame) -> DataFrame:
 
 
 def order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """``order_fact_state`` rows for a batch of lines, summed per order before the header join."""
+    """Per order with a header: its fact keys, line count and exact sums of a batch of lines (no rounding yet).
+
+    Lines are summed before the header join. Sums of these rows over several
+    slices of the lines equal the rows computed over all of them.
+    """
     return _orders_with_totals(headers, lines).select(
         "order_id", "customer_id", "employee_id", "shipper_id", "date_id", "freight", "line_count",
         F.col("_gross").cast("decimal(38,4)").alias("gross"),
@@ -378,3 +361,13 @@ def merge_order_totals(state: DataFrame, delta: DataFrame) -> DataFrame:
         F.sum("discount").cast("decimal(38,8)").alias("discount"),
         F.sum("subtotal").cast("decimal(38,8)").alias("subtotal"),
     )
+
+
+def sales_by_month_and_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Orders, lines and amounts of the fact per month and weekday, named as the date dimension names them."""
+    return fact.join(dates, "date_id").groupBy("year", "month", "month_name", "day_name").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("subtotal").cast("decimal(38,2)").alias("subtotal"),
+        F.sum("total").cast("decimal(38,4)").alias("total"),
+    )

@@ -50,3 +50,4 @@ RESTATEMENT_CUTOFF = datetime(2025, 1, 1, 0, 0, 0)
 
 STATEMENT_SUBJECT = "Your loan amortization schedule"
 WAREHOUSE_DATABASE = "order_star"
+VIEWS_DATABASE = "order_star_views"

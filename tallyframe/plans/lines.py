@@ -11,6 +11,7 @@ from tallyframe.functions.calendar import ts_literal
 from tallyframe.operators import lines as line_ops
 from tallyframe.plans.defaults import LATE_MIN_DAYS, UPSERT_CUTOFF
 from tallyframe.plans.revenue import CURRENT_LINES_SQL
+from tallyframe.sources.months import read_by_month, store_by_month, stored_months
 from tallyframe.sources.storage import VersionedTable, input_mark, run_folder, write_once
 from tallyframe.sources.tables import ORDER_LINES, Tables, read_checked
 
@@ -109,6 +110,20 @@ def order_lines_upsert(
     return upsert_current_lines(target, lines.where(~before))
 
 
+def order_lines_by_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the line feed by month of modification and list what each month holds, read from the stored table."""
+    out = output or run_folder(spark, "order_lines_by_month")
+    store_by_month(Tables(spark, folder).order_lines, out)
+    return stored_months(read_by_month(spark, out))
+
+
+ORDER_LINES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', modified_at) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS row_count,
+  CAST(count(DISTINCT line_id) AS BIGINT) AS line_count, CAST(sum(line_total) AS DECIMAL(38,6)) AS line_total_sum,
+  min(modified_at) AS first_modified_at, max(modified_at) AS last_modified_at
+FROM order_lines GROUP BY ALL
+"""
+
 ORDER_LINES_SCAN_SQL = "SELECT * FROM order_lines"
 
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"

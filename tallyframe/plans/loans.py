@@ -36,6 +36,12 @@ def loan_interest_totals(spark: SparkSession, folder: str) -> DataFrame:
     return loan_ops.loan_interest_totals(Tables(spark, folder).loans)
 
 
+def loan_schedule_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each re-submitted request changes its loan's payment, interest and last date."""
+    t = Tables(spark, folder)
+    return loan_ops.loan_schedule_changes(t.loans, t.loan_resubmissions)
+
+
 def loan_residuals(spark: SparkSession, folder: str) -> DataFrame:
     return loan_ops.loan_residuals(Tables(spark, folder).loans)
 
@@ -191,6 +197,28 @@ FROM vl JOIN st ON st.loan_id = vl.loan_id WHERE vl.email IS NOT NULL
 
 LOAN_STATEMENT_RUN_SQL = STATEMENT_OUTBOX_SQL
 
+# The schedule's statement over all requests instead of loans, numbered in order of loan and time.
+LOAN_SCHEDULE_CHANGES_SQL = SCHEDULE_CTES.replace("d AS (SELECT DISTINCT * FROM loans)", """q AS (
+  SELECT DISTINCT loan_id AS loan, NULL::BIGINT AS resubmission_id, amount, annual_rate_pct, term_months, start_date, applied_at FROM loans
+  UNION ALL
+  SELECT DISTINCT loan_id, resubmission_id, amount, annual_rate_pct, term_months, start_date, applied_at
+  FROM loan_resubmissions WHERE loan_id IN (SELECT loan_id FROM loans)
+),
+d AS (SELECT *, row_number() OVER (ORDER BY loan, resubmission_id IS NOT NULL, applied_at, resubmission_id) AS loan_id FROM q)""") + """,
+t AS (SELECT loan_id, max(payment) AS payment, sum(interest) AS interest, max(payment_date) AS last_date FROM sc GROUP BY loan_id),
+o AS (
+  SELECT vl.*, t.* EXCLUDE (loan_id), lag(vl.amount) OVER w AS old_amount, lag(vl.annual_rate_pct) OVER w AS old_rate,
+    lag(vl.term_months) OVER w AS old_term, lag(t.payment) OVER w AS old_payment, lag(t.interest) OVER w AS old_interest,
+    lag(t.last_date) OVER w AS old_last_date
+  FROM vl JOIN t ON t.loan_id = vl.loan_id WINDOW w AS (PARTITION BY vl.loan ORDER BY vl.loan_id)
+)
+SELECT loan AS loan_id, resubmission_id, applied_at, old_payment, payment AS new_payment,
+  CAST(payment - old_payment AS DECIMAL(19,2)) AS payment_change, CAST(old_interest AS DECIMAL(38,2)) AS old_interest,
+  CAST(interest AS DECIMAL(38,2)) AS new_interest, CAST(interest - old_interest AS DECIMAL(38,2)) AS interest_change,
+  old_last_date, last_date AS new_last_date
+FROM o WHERE old_amount IS NOT NULL AND (old_amount <> amount OR old_rate <> annual_rate_pct OR old_term <> term_months)
+"""
+
 LOAN_QUARANTINE_SQL = f"""
 SELECT * FROM (
   SELECT loan_id, amount, annual_rate_pct, term_months, {LOAN_REASON_SQL} AS reason

@@ -16,7 +16,15 @@ from tallyframe.functions.calendar import month_bounds, shift_years
 from tallyframe.operators import lines as line_ops
 from tallyframe.operators import revenue as revenue_ops
 from tallyframe.plans.defaults import HISTORY_AS_OF, REPORT_AS_OF, SOURCE, YEARS_BACK
-from tallyframe.sources.tables import Tables
+from tallyframe.sources.months import read_by_month
+from tallyframe.sources.tables import ORDER_LINES, Tables
+
+
+def month_source(t: Tables, as_of: datetime, years_back: int, by_month: str | None) -> DataFrame:
+    """The raw lines, or just the month's own if they are stored by month in ``by_month``."""
+    if by_month is None:
+        return t.order_lines
+    return read_by_month(t.spark, by_month, shift_years(as_of, -years_back)).select(ORDER_LINES.fieldNames())
 
 
 def monthly_revenue(
@@ -25,9 +33,12 @@ def monthly_revenue(
     as_of: datetime = REPORT_AS_OF,
     years_back: int = YEARS_BACK,
     source: str = SOURCE,
+    by_month: str | None = None,
 ) -> DataFrame:
+    """One month's snapshot; ``by_month`` names lines stored by ``store_by_month``, of which only that month is read."""
     t = Tables(spark, folder)
-    return revenue_ops.monthly_revenue(t.order_lines, t.order_headers, t.customers, as_of, source, years_back)
+    lines = month_source(t, as_of, years_back, by_month)
+    return revenue_ops.monthly_revenue(lines, t.order_headers, t.customers, as_of, source, years_back)
 
 
 def revenue_history(
@@ -45,16 +56,15 @@ def revenue_history_current(
 
 
 def month_lines(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_AS_OF, years_back: int = YEARS_BACK
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_AS_OF, years_back: int = YEARS_BACK, by_month: str | None = None
 ) -> DataFrame:
-    return revenue_ops.month_lines(Tables(spark, folder).order_lines, as_of, years_back)
+    return revenue_ops.month_lines(month_source(Tables(spark, folder), as_of, years_back, by_month), as_of, years_back)
 
 
 def discounted_month_lines(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_AS_OF, years_back: int = YEARS_BACK
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_AS_OF, years_back: int = YEARS_BACK, by_month: str | None = None
 ) -> DataFrame:
-    lines = Tables(spark, folder).order_lines
-    return revenue_ops.discounted_lines(revenue_ops.month_lines(lines, as_of, years_back))
+    return revenue_ops.discounted_lines(month_lines(spark, folder, as_of, years_back, by_month))
 
 
 def line_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.operators import companies as company_ops
 from tallyframe.operators import sales as sales_ops
+from tallyframe.operators import teams as team_ops
+from tallyframe.operators.baskets import order_baskets
+from tallyframe.operators.baskets import products_bought_together as baskets_bought_together
 from tallyframe.plans.defaults import RESTATEMENT_CUTOFF, RFM_AS_OF
+from tallyframe.sources.storage import run_folder, write_once
 from tallyframe.sources.tables import Tables
 
 
@@ -86,6 +91,30 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.customer_cohort_retention(Tables(spark, folder).order_headers)
 
 
+def products_bought_together(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than chance."""
+    path = f"{output or run_folder(spark, 'products_bought_together')}/baskets"
+    write_once(order_baskets(Tables(spark, folder).order_lines), path)
+    return baskets_bought_together(spark.read.parquet(path))
+
+
+def manager_team_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Net sales per year of every manager's whole team."""
+    t = Tables(spark, folder)
+    team = team_ops.team_members(t.employees, output or run_folder(spark, "manager_team_sales"))
+    return team_ops.manager_team_sales(t.order_lines, t.order_headers, team)
+
+
+def customer_master(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One master record per company; the id map and the orders and loans with master ids are written to ``output``."""
+    t, out = Tables(spark, folder), output or run_folder(spark, "customer_master")
+    company_ops.master_ids(t.customers).write.mode("overwrite").parquet(f"{out}/master_ids")
+    masters = spark.read.parquet(f"{out}/master_ids")
+    company_ops.with_master_ids(t.order_headers, masters).write.mode("overwrite").parquet(f"{out}/order_headers")
+    company_ops.with_master_ids(t.loans, masters).write.mode("overwrite").parquet(f"{out}/loans")
+    return company_ops.customer_master(t.customers, t.order_headers, t.loans, masters)
+
+
 # Sales rows: latest version of each line joined to a dated header, with exact net.
 SALES_ROWS_CTE = """
 WITH cur AS (
@@ -288,3 +317,31 @@ SELECT CAST(c.cohort // 12 AS INTEGER) AS cohort_year, CAST(c.cohort % 12 + 1 AS
 FROM a JOIN c ON a.customer_id = c.customer_id JOIN sz ON sz.cohort = c.cohort
 GROUP BY c.cohort, a.mi - c.cohort, sz.n
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH cur AS (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY modified_at DESC) = 1),
+b AS (SELECT DISTINCT order_id, product_id FROM cur),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+p AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, c.orders AS orders_b,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(a.orders AS DOUBLE) * c.orders) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b
+"""
+
+MANAGER_TEAM_SALES_SQL = SALES_ROWS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """,
+e AS (SELECT DISTINCT employee_id, reports_to FROM employees),
+m AS (SELECT DISTINCT reports_to AS manager_id FROM e WHERE reports_to <> employee_id AND reports_to IN (SELECT employee_id FROM e)),
+team(manager_id, employee_id) AS (
+  SELECT manager_id, manager_id FROM m
+  UNION
+  SELECT team.manager_id, e.employee_id FROM team JOIN e ON e.reports_to = team.employee_id
+),
+size AS (SELECT manager_id, count(*) AS team_size FROM team GROUP BY manager_id)
+SELECT team.manager_id, CAST(s.y AS INTEGER) AS year, size.team_size, CAST(count(DISTINCT s.order_id) AS BIGINT) AS order_count,
+  CAST(round(sum(s.net) FILTER (WHERE s.employee_id = team.manager_id), 2) AS DECIMAL(38,2)) AS own_net_amount,
+  CAST(round(sum(s.net), 2) AS DECIMAL(38,2)) AS team_net_amount
+FROM team JOIN s ON s.employee_id = team.employee_id JOIN size ON size.manager_id = team.manager_id GROUP BY ALL
+"""

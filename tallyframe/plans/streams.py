@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.warehouse import fact_from_order_state
 from tallyframe.plans.defaults import STATEMENT_SUBJECT
 from tallyframe.plans.lines import DISTINCT_ORDER_LINES_SQL
 from tallyframe.plans.loans import STATEMENT_OUTBOX_SQL
@@ -34,8 +33,8 @@ def revenue_stream_monthly(
     t = Tables(spark, folder)
     run = _run(spark, "revenue_stream_monthly", output)
     lines = read_stream(spark, folder, "order_lines", max_files_per_trigger)
-    _, state = jobs.revenue_stream_monthly(lines, t.order_headers, t.customers, run)
-    return jobs.revenue_from_state(state.read())
+    _, sink = jobs.revenue_stream_monthly(lines, t.order_headers, t.customers, run)
+    return sink.read()
 
 
 def fact_orders_stream(
@@ -45,8 +44,8 @@ def fact_orders_stream(
     t = Tables(spark, folder)
     run = _run(spark, "fact_orders_stream", output)
     lines = read_stream(spark, folder, "order_lines", max_files_per_trigger)
-    _, state = jobs.fact_orders_stream(lines, t.order_headers, run)
-    return fact_from_order_state(state.read())
+    _, sink = jobs.fact_orders_stream(lines, t.order_headers, run)
+    return sink.read()
 
 
 def order_lines_stream_dedup(
@@ -72,8 +71,8 @@ def revenue_daily_windows(
 ) -> DataFrame:
     """Daily window totals of the line stream, late rows included."""
     run = _run(spark, "revenue_daily_windows", output)
-    _, state = jobs.revenue_daily_windows(read_stream(spark, folder, "order_lines", max_files_per_trigger), run)
-    return jobs.daily_windows_from_state(state.read())
+    _, sink = jobs.revenue_daily_windows(read_stream(spark, folder, "order_lines", max_files_per_trigger), run)
+    return sink.read()
 
 
 def late_lines_watermark(

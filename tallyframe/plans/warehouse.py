@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.calendar import ts_literal
 from tallyframe.operators import warehouse as wh
-from tallyframe.plans.defaults import FACT_CUTOFFS, WAREHOUSE_DATABASE
+from tallyframe.plans.defaults import FACT_CUTOFFS, VIEWS_DATABASE, WAREHOUSE_DATABASE
 from tallyframe.plans.sales import EMPLOYEE_REGIONS_CTE
 from tallyframe.sources.storage import VersionedTable, is_complete, run_folder, write_once
 from tallyframe.sources.tables import Tables
+from tallyframe.sources.views import SPANISH_DAYS, SPANISH_MONTHS, define_star_views
 from tallyframe.sources.warehouse import publish_star_schema
 
 
@@ -132,6 +133,15 @@ def order_warehouse(
     return spark.table(published["fact_orders"])
 
 
+def order_warehouse_views(
+    spark: SparkSession, folder: str, database: str = VIEWS_DATABASE, months: Sequence[str] = SPANISH_MONTHS,
+    days: Sequence[str] = SPANISH_DAYS, location: str | None = None,
+) -> DataFrame:
+    """Define the star schema as five views that follow their sources; report sales per month and weekday through them."""
+    views = define_star_views(spark, folder, database, location or run_folder(spark, "order_warehouse_views"), months, days)
+    return wh.sales_by_month_and_weekday(spark.table(views["fact_orders"]), spark.table(views["dim_date"]))
+
+
 CONSUMED_SCHEMA = "low timestamp_ntz, high timestamp_ntz"
 
 
@@ -362,3 +372,12 @@ UNION ALL
 SELECT order_id, 'unknown_shipper', shipper_id FROM order_headers h
 WHERE shipper_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shippers s WHERE s.shipper_id = h.shipper_id)
 """
+
+ORDER_WAREHOUSE_VIEWS_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL})
+SELECT CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
+  {list(SPANISH_MONTHS)}[month(date_id)] AS month_name, {list(SPANISH_DAYS)}[isodow(date_id)] AS day_name,
+  CAST(sum(order_count) AS BIGINT) AS order_count, CAST(sum(line_count) AS BIGINT) AS line_count,
+  CAST(sum(subtotal) AS DECIMAL(38,2)) AS subtotal, CAST(sum(total) AS DECIMAL(38,4)) AS total
+FROM f WHERE date_id IS NOT NULL GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -77,10 +78,17 @@ def input_mark(source: DataFrame, *parameters: object) -> str:
     """A short name for what a job reads: the source's files and the parameters.
 
     Outputs written once go to a folder of this name, so a rerun finds its
-    finished work, while other files or parameters get work of their own.
-    Files count as unchanging, as Spark's own writers leave them.
+    finished work, while other files or parameters get work of their own. A
+    file replaced in place is another file: its length and time count too.
     """
-    described = "\n".join([*sorted(source.inputFiles()), *map(repr, parameters)])
+    wanted = {unquote(urlsplit(f).path) for f in source.inputFiles()}
+    described = []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in source.inputFiles()}):  # one listing for all files of a folder
+        fs, path = _fs(source.sparkSession, unquote(folder))
+        for status in fs.listStatus(path):
+            if status.getPath().toUri().getPath() in wanted:
+                described.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    described = "\n".join([*sorted(described), *map(repr, parameters)])
     return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 

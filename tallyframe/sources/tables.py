@@ -120,6 +120,18 @@ REGIONS = T.StructType(
     ]
 )
 
+LOAN_RESUBMISSIONS = T.StructType(
+    [
+        T.StructField("resubmission_id", T.LongType()),
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("amount", T.DecimalType(19, 4)),
+        T.StructField("annual_rate_pct", T.DoubleType()),
+        T.StructField("term_months", T.IntegerType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("applied_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "order_headers": ORDER_HEADERS,
@@ -131,6 +143,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "employee_territories": EMPLOYEE_TERRITORIES,
     "territories": TERRITORIES,
     "regions": REGIONS,
+    "loan_resubmissions": LOAN_RESUBMISSIONS,
 }
 
 

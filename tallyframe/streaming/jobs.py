@@ -6,16 +6,17 @@ come from three patterns:
 
 - Spark's file sink, whose commit log makes each batch's files visible once
   (streaming deduplication, the loan outbox).
-- Stateful aggregations in ``update`` mode whose changed groups are upserted
-  by key into a ``VersionedTable`` inside ``foreachBatch``. Each update row
-  carries the group's full current value, so replaying a batch after a
-  failure rewrites the same values (revenue, order fact, daily windows).
+- Stateful aggregations in ``update`` mode, kept per order so that no order,
+  however large, meets a join line by line. ``foreachBatch`` upserts the changed
+  orders into a table of their own, works out the result rows they belong
+  to anew from it, and upserts those into the sink. Each update carries an order's full current
+  value, so replaying a batch after a failure rewrites the same values
+  (revenue, order fact, daily windows).
 - Merges that are idempotent by construction: keeping the newest row per
   line id gives the same table however often a batch is merged (current lines).
 
-Measures that Structured Streaming cannot keep as one aggregate, such as
-exact distinct counts, are kept one level finer (per customer, per order) in
-the state and reduced when the sink is read.
+The sink thus always holds finished rows: whole months, fact rows or days,
+with exact distinct counts and sums that were rounded once.
 
 Checkpoints and sinks live under a folder the caller passes, on storage every
 executor reaches.
@@ -23,6 +24,7 @@ executor reaches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -35,7 +37,7 @@ from tallyframe.functions.calendar import ts_literal
 from tallyframe.functions.money import line_discount, line_gross
 from tallyframe.operators import loans as loan_ops
 from tallyframe.operators.lines import LINE_COLUMNS, current_lines, order_customers
-from tallyframe.operators.warehouse import order_fact_state
+from tallyframe.operators.warehouse import FACT_KEYS, fact_from_order_state, order_line_totals
 from tallyframe.sources.storage import VersionedTable, is_directory, path_exists
 from tallyframe.sources.tables import SCHEMAS, table_path
 
@@ -76,6 +78,10 @@ class StreamRun:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def orders(self) -> str:
+        return f"{self.root}/orders"
+
     @property
     def sink(self) -> str:
         return f"{self.root}/sink"
@@ -88,40 +94,45 @@ def _run(writer, available_now: bool):
     return query
 
 
-def _upsert_sink(df: DataFrame, run: StreamRun, keys: list[str], available_now: bool):
-    """Run an ``update``-mode aggregation, upserting changed groups into the sink.
+def _keep_results(
+    per_order: DataFrame,
+    run: StreamRun,
+    order_keys: list[str],
+    result_keys: list[str],
+    results: Callable[[DataFrame], DataFrame],
+    resolve: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    available_now: bool = True,
+):
+    """Keep the sink at ``results`` of all orders seen so far, rewriting only rows whose orders changed.
 
-    Returns the query and the sink table, whose ``read()`` gives the state.
+    ``per_order`` is an aggregation of the stream with one row per ``order_keys``;
+    ``resolve`` joins a batch of its rows to static tables. ``result_keys`` are
+    columns of both the resolved and the result rows. Returns the query and the sink table.
     """
-    sink = VersionedTable(df.sparkSession, run.sink, df.schema)
+    spark = per_order.sparkSession
+    shape = resolve(spark.createDataFrame([], per_order.schema))
+    orders = VersionedTable(spark, run.orders, shape.schema)
+    sink = VersionedTable(spark, run.sink, results(shape).schema)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The batch is read twice (anti-join and union); keep one computation of it.
-        batch = batch.persist()
+        # The batch is read by both merges; keep one computation of it.
+        batch = resolve(batch).persist()
         try:
-            upsert(sink, batch, keys)
+            upsert(orders, batch, order_keys)
+            changed = batch.select(*result_keys).distinct()
+            stored = orders.read()
+            upsert(sink, results(stored.join(changed, _null_safe_on(stored, changed, result_keys), "left_semi")), result_keys)
         finally:
             batch.unpersist()
 
-    writer = (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(write_batch)
-    )
+    writer = per_order.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(write_batch)
     return _run(writer, available_now), sink
 
 
-# Revenue measures per month of modification, kept per customer for exact distinct counts.
-MONTH_CUSTOMER_KEYS = ["year", "month", "customer_id"]
-
-
-def revenue_month_state(lines: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per (month, customer) partial revenue measures of a line stream; customer NULL for unjoined lines."""
+def month_order_sums(lines: DataFrame) -> DataFrame:
+    """Revenue measures of a line stream per month of modification and order."""
     price, qty, disc = F.col("unit_price"), F.col("quantity"), F.col("discount")
-    joined = lines.join(order_customers(headers, customers), "order_id", "left")
-    return joined.groupBy(
-        F.year("modified_at").alias("year"), F.month("modified_at").alias("month"), "customer_id"
-    ).agg(
+    return lines.groupBy(F.year("modified_at").alias("year"), F.month("modified_at").alias("month"), "order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(disc != 0).alias("discounted"),
         F.sum(line_gross(price, qty)).cast("decimal(38,4)").alias("gross"),
@@ -130,16 +141,18 @@ def revenue_month_state(lines: DataFrame, headers: DataFrame, customers: DataFra
     )
 
 
-def revenue_from_state(state: DataFrame) -> DataFrame:
-    """Monthly revenue measures from the per-customer state rows."""
+def monthly_measures(orders: DataFrame) -> DataFrame:
+    """Monthly revenue measures from per-order sums with their ``customer_id``, NULL where it is unknown."""
+    sums = ["lines", "discounted", "gross", "discount", "net"]
+    customers = orders.groupBy("year", "month", "customer_id").agg(*[F.sum(c).alias(c) for c in sums])
     joined = F.col("customer_id").isNotNull()
-    return state.groupBy("year", "month").agg(
+    return customers.groupBy("year", "month").agg(
         F.sum(F.when(joined, F.col("gross"))).cast("decimal(38,4)").alias("gross_amount"),
         F.sum(F.when(joined, F.col("discount"))).cast("decimal(38,4)").alias("discount_amount"),
         F.round(F.sum(F.when(joined, F.col("net"))), 4).cast("decimal(38,4)").alias("net_amount"),
         F.coalesce(F.sum(F.when(joined, F.col("lines"))), F.lit(0)).cast("bigint").alias("line_count"),
         F.sum("discounted").cast("bigint").alias("discounted_line_count"),
-        F.count(F.when(joined, F.lit(1))).alias("customer_count"),
+        F.count("customer_id").alias("customer_count"),
     ).select(
         F.col("year").cast("int"), F.col("month").cast("int"), "gross_amount", "discount_amount",
         "net_amount", "line_count", "discounted_line_count", "customer_count",
@@ -149,13 +162,24 @@ def revenue_from_state(state: DataFrame) -> DataFrame:
 def revenue_stream_monthly(
     lines: DataFrame, headers: DataFrame, customers: DataFrame, run: StreamRun, available_now: bool = True
 ):
-    """Keep per-month revenue state from a line stream; read results with ``revenue_from_state``."""
-    return _upsert_sink(revenue_month_state(lines, headers, customers), run, MONTH_CUSTOMER_KEYS, available_now)
+    """Keep the monthly revenue measures in the sink up to date from a line stream."""
+    known = order_customers(headers, customers)
+    return _keep_results(
+        month_order_sums(lines), run, ["year", "month", "order_id"], ["year", "month"], monthly_measures,
+        lambda batch: batch.join(known, "order_id", "left"), available_now,
+    )
 
 
 def fact_orders_stream(lines: DataFrame, headers: DataFrame, run: StreamRun, available_now: bool = True):
-    """Keep per-order fact state from a line stream; read results with ``fact_from_order_state``."""
-    return _upsert_sink(order_fact_state(lines, headers), run, ["order_id"], available_now)
+    """Keep the order fact in the sink up to date from a line stream."""
+    header_cols = headers.select("order_id", "customer_id", "employee_id", "shipper_id", F.col("order_date").alias("date_id"), "freight")
+    totals = order_line_totals(lines).select(
+        "order_id", "line_count", F.col("_gross").cast("decimal(38,4)").alias("gross"),
+        F.col("_discount").cast("decimal(38,8)").alias("discount"), F.col("_subtotal").cast("decimal(38,8)").alias("subtotal"),
+    )
+    return _keep_results(
+        totals, run, ["order_id"], FACT_KEYS, fact_from_order_state, lambda batch: batch.join(header_cols, "order_id"), available_now
+    )
 
 
 def dedup_lines_stream(lines: DataFrame, run: StreamRun, available_now: bool = True):
@@ -185,9 +209,6 @@ def current_lines_stream(lines: DataFrame, run: StreamRun, available_now: bool =
     return _run(writer, available_now), target
 
 
-DAY_ORDER_KEYS = ["window_start", "window_end", "order_id"]
-
-
 def daily_window_state(lines: DataFrame) -> DataFrame:
     """Per (one-day window, order) line counts and totals; no watermark, so late rows count."""
     return lines.groupBy(F.window("modified_at", "1 day"), "order_id").agg(
@@ -211,7 +232,9 @@ def daily_windows_from_state(state: DataFrame) -> DataFrame:
 
 
 def revenue_daily_windows(lines: DataFrame, run: StreamRun, available_now: bool = True):
-    return _upsert_sink(daily_window_state(lines), run, DAY_ORDER_KEYS, available_now)
+    """Keep daily line totals in the sink up to date from a line stream."""
+    day = ["window_start", "window_end"]
+    return _keep_results(daily_window_state(lines), run, [*day, "order_id"], day, daily_windows_from_state, available_now=available_now)
 
 
 def loan_statement_stream(loans: DataFrame, run: StreamRun, subject: str, available_now: bool = True):

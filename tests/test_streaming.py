@@ -56,21 +56,19 @@ def test_revenue_stream_restarts_without_loss_or_double_count(spark, tiny, scrat
     arrive(files[:2], folder, "order_lines")
     jobs.revenue_stream_monthly(jobs.read_stream(spark, folder, "order_lines", 1), t.order_headers, t.customers, run)
     arrive(files[2:], folder, "order_lines")
-    _, state = jobs.revenue_stream_monthly(
-        jobs.read_stream(spark, folder, "order_lines", 1), t.order_headers, t.customers, run
-    )
+    _, sink = jobs.revenue_stream_monthly(jobs.read_stream(spark, folder, "order_lines", 1), t.order_headers, t.customers, run)
     batch = rev.revenue_history(t.order_lines, t.order_headers, t.customers, datetime(2030, 1, 1), "s").drop("snapshot_at", "source")
-    assert rows(jobs.revenue_from_state(state.read())) == rows(batch)
+    assert rows(spark.read.parquet(sink.current_path())) == rows(batch)
 
 
 def test_fact_stream_matches_batch_fact(spark, tiny, scratch, feed):
     files, folder = feed
     t = Tables(spark, tiny)
-    arrive(files, folder, "order_lines")
-    _, state = jobs.fact_orders_stream(
-        jobs.read_stream(spark, folder, "order_lines", 1), t.order_headers, jobs.StreamRun(f"{scratch}/fact")
-    )
-    assert rows(wh.fact_from_order_state(state.read())) == rows(wh.fact_orders(t.order_headers, t.order_lines))
+    run = jobs.StreamRun(f"{scratch}/fact")
+    for part in (files[:1], files[1:]):  # the second start goes on from the checkpoint
+        arrive(part, folder, "order_lines")
+        _, sink = jobs.fact_orders_stream(jobs.read_stream(spark, folder, "order_lines", 1), t.order_headers, run)
+    assert rows(spark.read.parquet(sink.current_path())) == rows(wh.fact_orders(t.order_headers, t.order_lines))
 
 
 def test_dedup_and_current_lines_streams(spark, tiny, scratch, feed):
@@ -92,6 +90,7 @@ def test_daily_windows_count_every_row(spark, tiny, scratch, feed):
     arrive(list(reversed(files)), folder, "order_lines")
     result = streams.revenue_daily_windows(spark, folder, f"{scratch}/w", max_files_per_trigger=1)
     assert result.groupBy().sum("line_count").first()[0] == Tables(spark, tiny).order_lines.count()
+    assert result.count() == Tables(spark, tiny).order_lines.select(F.to_date("modified_at")).distinct().count()
 
 
 def test_loan_statement_stream_sends_each_loan_once(spark, tiny, scratch):
