@@ -8,9 +8,9 @@ costs in bits, summed over the whole text, are its exact code length under the
 frozen counts, and the shortest code names the language.
 
 The counts come from a bounded sample of labelled texts (``SAMPLE_ROWS`` per
-language) and are summed by Spark; the ``MAX_CONTEXTS`` most frequent contexts
-of all languages form one shared tree, so the model that goes to the tasks has
-a bounded size. Scoring walks that tree for all bytes of many texts at once.
+language) and are summed by Spark. One shared tree holds ``MAX_CONTEXTS`` contexts, so the
+model that goes to the tasks has a bounded size. Languages take turns in choosing their
+most frequent contexts, so a rare one gets as many as any other. Scoring walks that tree for all bytes of many texts at once.
 
 Texts that are null, empty or without any letter get ``UNDETERMINED`` and score
 0. Between equal code lengths the language first in order of name wins. With no
@@ -91,14 +91,16 @@ def compile_model(grams: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Lang
     symbol[used] = np.arange(len(used))
     n_symbols = len(used) + 1
 
-    # Contexts of each length, most frequent first; a context is kept only if its shorter form is.
+    # Contexts of each length by their best place in any language; a context's shorter form is never less frequent.
     counted = []
     for k in range(1, ORDER + 1):
         context = (gram >> 8) & ((1 << (8 * k)) - 1)
         whole = (context >> (8 * (k - 1))) > 0
-        table = pd.Series(n[whole]).groupby(context[whole]).sum()
-        counted.append(pd.DataFrame({"order": k, "context": table.index, "n": table.to_numpy()}))
+        rows = pd.DataFrame({"order": k, "context": context[whole], "lang": lang[whole], "n": n[whole]})
+        counted.append(rows.groupby(["order", "context", "lang"], as_index=False)["n"].sum())
     contexts = pd.concat(counted).sort_values(["n", "order", "context"], ascending=[False, True, True])
+    contexts["place"] = contexts.groupby("lang").cumcount()
+    contexts = contexts.groupby(["order", "context"], as_index=False)["place"].min().sort_values(["place", "order", "context"])
     contexts = contexts.head(max_contexts).sort_values(["order", "context"])
     nodes, dead = {(0, 0): 0}, len(contexts) + 1
     child = np.full((dead + 1, n_symbols), dead, np.int32)

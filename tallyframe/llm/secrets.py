@@ -8,8 +8,10 @@ and how the file as a whole looks. The best tagging is found by Viterbi's
 algorithm. A word that is outside by more than any neighbour could outweigh
 splits the text, so only the few doubtful stretches need the search.
 
-The field learns from a bounded sample of documents (``SAMPLE_ROWS``) in which
-the patterns' own findings mark the secrets. Without any, only the patterns count.
+The field learns from a bounded sample in which the patterns' own findings mark
+the secrets: half of ``SAMPLE_ROWS`` documents hold a finding, however rare those are,
+half hold none, and at most ``SAMPLE_WINDOWS`` stretches of their words are used. Only where the
+patterns find nothing in any document do they count alone.
 
 Spans are in code points, with exclusive ends. A null or empty text has none.
 """
@@ -37,10 +39,16 @@ BASE_PATTERNS = (
 KINDS = ("assign", "access", "hex", "model")
 
 SAMPLE_ROWS = 4_000
+SAMPLE_WINDOWS = 10_000
 WINDOW = 12
 STEPS = 120
 WORD_BUCKETS = 4_096
 
+#: Holds wherever one of the patterns finds something, for Spark's own pattern matching.
+ANY_FINDING = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{16}"""
+)
+
 _assign = re.compile(BASE_PATTERNS[0][1], re.ASCII | re.IGNORECASE)
 # Failing shorter matches of these two never hide a longer one, so the least length can stand in the pattern.
 _access, _hex = re.compile(r"AKIA[A-Z0-9]{14,}"), re.compile(r"[0-9a-f]{16,}")
@@ -189,11 +197,17 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([t.tobytes() for t in tags[place]] if len(place) else [], pa.binary())], names=["features", "tags"])
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> TagField | None:
-    """Learn from a sample of documents; None if the patterns find nothing in it."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    rows = docs.where(hashed_part(id_column, share)).select(F.col(text_column).cast("string").alias("text"))
-    found = rows.mapInArrow(_windows, "features binary, tags binary").distinct().toPandas()
+def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_rows: int = SAMPLE_ROWS,
+          sample_windows: int = SAMPLE_WINDOWS) -> TagField | None:
+    """Learn from a sample of documents with and without findings; None if no document has any."""
+    holds = F.coalesce(F.col(text_column).cast("string").rlike(ANY_FINDING), F.lit(False))
+    with_findings, every = docs.agg(F.count_if(holds), F.count(F.lit(1))).first()
+    if not with_findings:
+        return None
+    shares = [min(1.0, sample_rows / 2 / max(n, 1)) for n in (with_findings, every - with_findings)]
+    chosen = docs.where(hashed_part(id_column, F.when(holds, shares[0]).otherwise(shares[1])))
+    found = chosen.select(F.col(text_column).cast("string").alias("text")).mapInArrow(_windows, "features binary, tags binary").distinct()
+    found = found.orderBy(F.xxhash64("features", "tags")).limit(sample_windows).toPandas()
     if not len(found):
         return None
     features = np.frombuffer(b"".join(found["features"]), np.int64).reshape(len(found), WINDOW, len(_SIZES))

@@ -73,6 +73,26 @@ def test_languages_of_held_out_texts(docs, nothing, texts):
     assert language.identify(nothing, model).count() == 0
 
 
+def test_a_rare_language_keeps_its_contexts(spark):
+    """Two texts against hundreds, with a tree of few contexts."""
+    rng = random.Random(6)
+    rows = [(k, prose(rng, "en"), "en") for k in range(300)] + [(k, prose(rng, "de"), "de") for k in (300, 301)]
+    model = language.compile_model(
+        spark.createDataFrame(rows, "id long, text string, lang string").select("lang", "text")
+        .mapInArrow(language._count_grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas(), 200)
+    unseen = spark.createDataFrame([(k, prose(rng, "de", 12)) for k in range(40)], "doc_id long, text string")
+    assert {r["lang_pred"] for r in language.identify(unseen, model).collect()} == {"de"}
+
+
+def test_rare_secrets_are_learned_from(spark):
+    """One finding in a thousand documents is in the sample, however small that is."""
+    rng = random.Random(9)
+    rows = [(k, prose(rng, words=20)) for k in range(1_000)]
+    rows[437] = (437, f"{rows[437][1]} password = Zx81Qm44Lp09Tt {rows[3][1]}")  # made up
+    assert secrets.train(spark.createDataFrame(rows, "doc_id long, text string"), sample_rows=20) is not None
+    assert secrets.train(spark.createDataFrame(rows[:400], "doc_id long, text string"), sample_rows=20) is None
+
+
 def test_rule_counts_match_a_plain_count(spark, docs, nothing, texts):
     found = by_id(quality_rules.measure(docs))
     for k, text in enumerate(texts):
