@@ -18,8 +18,9 @@ many times over, so the work is narrowed first, without losing a match:
    tiles comes together, and digests met in several tiles repeat too.
 
 Texts are UTF-8 bytes, matched whole and never across documents. A null text
-counts as empty; texts shorter than ``LENGTH`` lose nothing. Document ids must
-be unique. Equality of byte ranges is judged by 64-bit hashes in steps 2 and 4.
+counts as empty; texts shorter than ``LENGTH`` lose nothing. Rows are numbered and
+stored first, so ids may repeat or be null, and repeated rows are copies of each
+other. The input's other columns are not read. Equality of byte ranges is judged by 64-bit hashes in steps 2 and 4.
 """
 
 from __future__ import annotations
@@ -265,8 +266,12 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
     What is kept is binary, since a removed run may end inside a character.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeated-text")
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
+    # Within this function a document goes by its row number.
+    docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.monotonically_increasing_id().alias("doc_id")
+    ).write.parquet(f"{folder}/texts")
+    stored, kind = spark.read.parquet(f"{folder}/texts"), "bigint"
+    texts = stored.select("doc_id", "text")
     texts.mapInArrow(
         _list_runs(length, gram), f"doc_id {kind}, start bigint, count bigint, anchor bigint, content bigint"
     ).write.parquet(f"{folder}/runs")
@@ -304,6 +309,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_
         join_lookup(candidates.where("mixed"), again, "content", spread_by=["doc_id", "start"]).select("doc_id", "start", "count")
     )
     every = whole.union(edges).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
-    return texts.join(every, "doc_id", "left").mapInArrow(
+    kind = stored.schema["id"].dataType.simpleString()
+    return stored.join(every, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "found").mapInArrow(
         _remove(length), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )

@@ -93,6 +93,18 @@ def test_rare_secrets_are_learned_from(spark):
     assert secrets.train(spark.createDataFrame(rows[:400], "doc_id long, text string"), sample_rows=20) is None
 
 
+def test_repeats_among_rows_with_null_and_equal_ids(spark):
+    """Copies go whatever their ids; a text with nothing in common stays, also where it shares its id."""
+    rng = random.Random(12)
+    copy, own, passage = prose(rng, words=120), prose(rng, words=120), prose(rng, words=90)
+    rows = [(None, copy), (None, copy), (1, copy), (1, own), (2, f"{own[:200]} {passage}"), (2, f"{passage} {own[-200:]}"), (3, None)]
+    found = repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    removed = sorted((r["n_bytes"], r["n_removed"], r["doc_id"] or 0) for r in found)
+    # The space beside the passage is the same on neither side.
+    expected = [(len(t or ""), len(t) if t == copy else len(passage) if t and passage in t else 0, k or 0) for k, t in rows]
+    assert removed == sorted(expected)
+
+
 def test_rule_counts_match_a_plain_count(spark, docs, nothing, texts):
     found = by_id(quality_rules.measure(docs))
     for k, text in enumerate(texts):
