@@ -7,7 +7,7 @@ country each come from the latest registration that states one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import name_key
@@ -49,3 +49,45 @@ def customer_master(customers: DataFrame, headers: DataFrame, loans: DataFrame,
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce(F.sum("loans"), F.lit(0)).cast("bigint").alias("loan_count"),
     )
+
+
+STATED = ["contact_name", "city", "country"]
+
+
+def company_versions(customers: DataFrame, masters: DataFrame) -> DataFrame:
+    """Every company's versions: contact, city and country, and from when until when they held.
+
+    Each registration states all three anew; one that changes none starts no version.
+    """
+    moment = Window.partitionBy("master_id", "created_at").orderBy(F.desc("customer_id"))
+    # A company has few registrations, however many orders it places.
+    ordered = Window.partitionBy("master_id").orderBy("created_at")
+    rows = customers.join(masters, "customer_id").withColumn("place", F.row_number().over(moment)).where("place = 1")
+    stated = F.struct(*STATED)
+    before = F.lag(stated).over(ordered)
+    rows = rows.withColumn("new", before.isNull() | ~before.eqNullSafe(stated)).where("new")
+    return rows.select(
+        "master_id", F.row_number().over(ordered).alias("version"), F.col("created_at").alias("valid_from"),
+        F.lead("created_at").over(ordered).alias("valid_to"), *STATED,
+    )
+
+
+def with_versions(headers: DataFrame, masters: DataFrame, versions: DataFrame) -> DataFrame:
+    """``headers`` with the ``master_id`` of each order's company and the ``version`` valid on the order date.
+
+    Orders older than the first version belong to it. The company's starting times
+    travel with the customer id, so one join on that id finds both.
+    """
+    starts = versions.groupBy("master_id").agg(F.collect_list("valid_from").alias("starts"))
+    known = masters.join(starts, "master_id").select("customer_id", "master_id", "starts")
+    begun = F.size(F.filter("starts", lambda s: s <= F.col("order_date")))
+    version = F.when(F.col("order_date").isNotNull() & F.col("master_id").isNotNull(), F.greatest(begun, F.lit(1)))
+    return join_lookup(headers, known, "customer_id", "left").select(*headers.columns, "master_id", version.alias("version"))
+
+
+def customer_history(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The versions with the number of orders placed under each."""
+    counts = orders.where(F.col("version").isNotNull()).groupBy("master_id", "version").agg(F.count(F.lit(1)).alias("orders"))
+    return versions.join(counts, ["master_id", "version"], "left").select(
+        "master_id", "version", "valid_from", "valid_to", *STATED, F.coalesce("orders", F.lit(0)).cast("bigint").alias("order_count")
+    )

@@ -18,6 +18,7 @@ whatever the portfolio size; a row holds at most one loan's periods.
 from __future__ import annotations
 
 import html
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -462,3 +463,25 @@ def recipient_check(loans: DataFrame) -> DataFrame:
 def loan_key_violations(loans: DataFrame) -> DataFrame:
     """Loan ids on two or more rows, or NULL, with row and distinct-row counts."""
     return key_violations(loans, "loan_id", LOAN_COLUMNS).select("loan_id", "row_count", "distinct_rows")
+
+
+def loan_portfolio_value(schedule: DataFrame, as_of: date, market_rates: Sequence[float]) -> DataFrame:
+    """What the payments after ``as_of`` are worth then, at each annual market rate, and their mean distance in days.
+
+    A payment's value depends on its date alone, so payments are summed exactly
+    per date first; the rates then meet one row per date. A month has 30 days, as in the schedule.
+    """
+    dates = schedule.where(F.col("payment_date") > F.lit(as_of)).groupBy(F.date_diff("payment_date", F.lit(as_of)).alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("payment").alias("due")
+    )
+    columns = [F.sum("n").alias("n"), F.sum("due").alias("due")]
+    for k, rate in enumerate(market_rates):
+        value = F.col("due").cast("double") / F.pow(F.lit(1 + rate / 1200), F.col("days") / 30)
+        columns += [F.sum(value).alias(f"value_{k}"), F.sum(value * F.col("days")).alias(f"days_{k}")]
+    rates = F.array(*[F.struct(F.lit(float(r)).alias("rate"), F.col(f"value_{k}").alias("value"), F.col(f"days_{k}").alias("days"))
+                      for k, r in enumerate(market_rates)])
+    return dates.agg(*columns).select("n", "due", F.explode(rates).alias("at")).select(
+        F.col("at.rate").alias("market_rate"), F.coalesce("n", F.lit(0)).cast("bigint").alias("payment_count"),
+        F.col("due").cast("decimal(38,2)").alias("payments_due"), F.col("at.value").alias("present_value"),
+        (F.col("at.days") / F.col("at.value")).alias("mean_days"),
+    )

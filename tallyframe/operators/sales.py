@@ -347,3 +347,45 @@ def customer_cohort_retention(headers: DataFrame) -> DataFrame:
         "active",
         (F.col("active").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
     )
+
+
+CUBE_DIMENSIONS = ("year", "country", "category", "shipper")
+
+
+def order_cube(lines: DataFrame, headers: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales by year, customer country, product category and shipper, with every subtotal up to the grand total.
+
+    Only the category varies within an order, so splits with and without it start
+    from rows that hold each order once. These are summed per customer before they are
+    repeated for every split, which also makes the distinct customers a plain count.
+    """
+    categories = products.select("product_id", "category")
+    keys = ["customer_id", "shipper_id", "year"]
+    sales = order_sales(lines, headers, by_product=True).join(categories, "product_id", "left").groupBy("order_id", *keys, "category").agg(
+        F.sum("lines").alias("lines"), F.sum("net").alias("net")
+    )
+    whole = sales.groupBy("order_id", *keys).agg(F.sum("lines").alias("lines"), F.sum("net").alias("net"))
+    countries = customers.select("customer_id", folded_key(F.col("country")).alias("country_key"))
+    columns = {"year": "year", "country": "country_key", "category": "category", "shipper": "shipper_id"}
+    splits = [[d for k, d in enumerate(CUBE_DIMENSIONS) if n >> k & 1] for n in range(2 ** len(CUBE_DIMENSIONS))]
+
+    def repeated(rows: DataFrame, own: list[list[str]]) -> DataFrame:
+        summed = rows.groupBy(*keys, "category").agg(
+            F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net")
+        ).join(countries, "customer_id", "left")
+        split = F.explode(F.array(*[F.lit(",".join(s)) for s in own])).alias("split_by")
+        rows = summed.select("*", split)
+        named = F.split("split_by", ",")
+        return rows.select(
+            "split_by", *[F.when(F.array_contains(named, d), F.col(c)).alias(c) for d, c in columns.items()],
+            "customer_id", "lines", "orders", "net",
+        )
+
+    rows = repeated(sales, [s for s in splits if "category" in s]).union(
+        repeated(whole.withColumn("category", F.lit(None).cast("string")), [s for s in splits if "category" not in s])
+    )
+    dimensions = ["split_by", *columns.values()]
+    per_customer = rows.groupBy(*dimensions, "customer_id").agg(*[F.sum(c).alias(c) for c in ("lines", "orders", "net")])
+    return per_customer.groupBy(*dimensions).agg(
+        F.sum("lines").alias("line_count"), F.sum("orders").alias("order_count"), F.count("customer_id").alias("customer_count"), _net()
+    )

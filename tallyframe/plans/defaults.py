@@ -33,6 +33,10 @@ LEDGER_CLEAR_RUNS = (
 RFM_AS_OF = date(2025, 1, 1)
 BALANCE_AS_OF = date(2024, 6, 30)
 
+# The loan portfolio's valuation: its date and the annual market rates in percent.
+VALUE_AS_OF = date(2024, 12, 31)
+MARKET_RATES = (0, 5, 10, 15, 20, 25, 30)
+
 # Late line changes: whole days after the order date.
 LATE_MIN_DAYS = 30
 

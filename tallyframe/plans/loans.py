@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import loans as loan_ops
-from tallyframe.plans.defaults import BALANCE_AS_OF, STATEMENT_SUBJECT
+from tallyframe.plans.defaults import BALANCE_AS_OF, MARKET_RATES, STATEMENT_SUBJECT, VALUE_AS_OF
 from tallyframe.sources.storage import input_mark, run_folder, write_once
 from tallyframe.sources.tables import Tables
 
@@ -36,6 +37,13 @@ def loan_interest_totals(spark: SparkSession, folder: str) -> DataFrame:
     return loan_ops.loan_interest_totals(Tables(spark, folder).loans)
 
 
+def loan_portfolio_value(
+    spark: SparkSession, folder: str, as_of: date = VALUE_AS_OF, market_rates: Sequence[float] = MARKET_RATES
+) -> DataFrame:
+    """The portfolio's remaining payments valued at several market rates."""
+    return loan_ops.loan_portfolio_value(loan_ops.amortization_schedule(Tables(spark, folder).loans), as_of, market_rates)
+
+
 def loan_schedule_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How each re-submitted request changes its loan's payment, interest and last date."""
     t = Tables(spark, folder)

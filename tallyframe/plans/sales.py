@@ -115,6 +115,23 @@ def customer_master(spark: SparkSession, folder: str, output: str | None = None)
     return company_ops.customer_master(t.customers, t.order_headers, t.loans, masters)
 
 
+def customer_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each company's contact, city and country over time; the versions and the orders tied to them are written to ``output``."""
+    t, out = Tables(spark, folder), output or run_folder(spark, "customer_history")
+    company_ops.master_ids(t.customers).write.mode("overwrite").parquet(f"{out}/master_ids")
+    masters = spark.read.parquet(f"{out}/master_ids")
+    company_ops.company_versions(t.customers, masters).write.mode("overwrite").parquet(f"{out}/versions")
+    versions = spark.read.parquet(f"{out}/versions")
+    company_ops.with_versions(t.order_headers, masters, versions).write.mode("overwrite").parquet(f"{out}/order_headers")
+    return company_ops.customer_history(versions, spark.read.parquet(f"{out}/order_headers"))
+
+
+def order_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year, country, category and shipper with all subtotals."""
+    t = Tables(spark, folder)
+    return sales_ops.order_cube(t.order_lines, t.order_headers, t.customers, t.products)
+
+
 # Sales rows: latest version of each line joined to a dated header, with exact net.
 SALES_ROWS_CTE = """
 WITH cur AS (
@@ -345,3 +362,16 @@ SELECT team.manager_id, CAST(s.y AS INTEGER) AS year, size.team_size, CAST(count
   CAST(round(sum(s.net), 2) AS DECIMAL(38,2)) AS team_net_amount
 FROM team JOIN s ON s.employee_id = team.employee_id JOIN size ON size.manager_id = team.manager_id GROUP BY ALL
 """
+
+ORDER_CUBE_SQL = SALES_ROWS_CTE + """,
+d AS (
+  SELECT s.*, p.category, lower(regexp_replace(c.country, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')) AS country_key
+  FROM s LEFT JOIN products p ON p.product_id = s.product_id LEFT JOIN customers c ON c.customer_id = s.customer_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(y) = 0 THEN 'year' END, CASE WHEN grouping(country_key) = 0 THEN 'country' END,
+    CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(shipper_id) = 0 THEN 'shipper' END) AS split_by,
+  CAST(y AS INTEGER) AS year, country_key, category, shipper_id, CAST(count(*) AS BIGINT) AS line_count,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
+  CAST(round(sum(net), 2) AS DECIMAL(38,2)) AS net_amount
+FROM d GROUP BY CUBE (y, country_key, category, shipper_id)
+"""

@@ -132,6 +132,38 @@ def test_names_decide_which_customers_are_one_company(spark):
     assert {r["customer_id"]: r["master_id"] for r in found.collect()} == {3: 3, 5: 3, 7: 7, 8: 8, 9: 9}
 
 
+def test_orders_meet_the_version_valid_on_their_day(spark):
+    def customer(key: int, name: str, city: str | None, day: int) -> tuple:
+        return key, name, "Ann", None, city, "NO", "1", datetime(2024, 1, day)
+
+    customers = spark.createDataFrame([
+        customer(1, "A b", "Oslo", 5), customer(2, "a  B", "Oslo", 10), customer(3, "A B", None, 15), customer(4, "A B", "Bergen", 20),
+        customer(5, "A B", "Tromsø", 20), customer(6, "Other", "Oslo", 7),
+    ], SCHEMAS["customers"])
+    days = {1: (1, 1), 2: (2, 5), 3: (3, 14), 4: (1, 15), 5: (4, 19), 6: (5, 20), 7: (5, None), 8: (None, 20), 9: (99, 20)}
+    headers = spark.createDataFrame(
+        [header(o, 1, c, d and datetime(2024, 1, d)) for o, (c, d) in days.items()], SCHEMAS["order_headers"]
+    )
+    masters = companies.master_ids(customers)
+    versions = companies.company_versions(customers, masters)
+    orders = companies.with_versions(headers, masters, versions)
+    assert {r["order_id"]: (r["master_id"], r["version"]) for r in orders.collect()} == {
+        1: (1, 1), 2: (1, 1), 3: (1, 1), 4: (1, 2), 5: (1, 2), 6: (1, 3), 7: (1, None), 8: (None, None), 9: (None, None)
+    }
+    found = sorted(tuple(r) for r in companies.customer_history(versions, orders).select("master_id", "version", "city", "order_count").collect())
+    assert found == [(1, 1, "Oslo", 3), (1, 2, None, 2), (1, 3, "Tromsø", 1), (6, 1, "Oslo", 0)]
+
+
+def test_values_at_the_loans_own_rate_and_at_none(spark):
+    asked = spark.createDataFrame([(1, 1, Decimal(1400), 15.0, 12, date(2023, 1, 31), None, NOON)], SCHEMAS["loans"])
+    schedule = loans.amortization_schedule(asked)
+    free, own = loans.loan_portfolio_value(schedule, date(2023, 1, 1), [0, 15]).collect()
+    assert free["present_value"] == pytest.approx(float(free["payments_due"])) == pytest.approx(12 * 126.36)
+    assert free["mean_days"] == pytest.approx(195)
+    assert own["present_value"] == pytest.approx(1400, abs=0.05)
+    assert [tuple(r) for r in loans.loan_portfolio_value(schedule, date(2030, 1, 1), [5]).collect()] == [(5.0, 0, None, None, None)]
+
+
 def test_a_longer_term_changes_the_schedule(spark):
     start, at = date(2023, 1, 15), datetime(2023, 1, 1)
     asked = [(1, 1, Decimal(1400), 15.0, 12, start, None, at)] * 2 + [(2, 1, Decimal(0), 15.0, 12, start, None, at)]
