@@ -35,7 +35,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text_bytes import Piece, pieces, range_hash, running_hash
+from tallyframe.llm.text_bytes import Piece, pieces, range_hash, released, running_hash
 
 BLOCK = 16
 LEAST_WEIGHT = 0.3
@@ -270,7 +270,7 @@ def _count_terms(terms: Terms):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, blocks = np.zeros(len(terms.hashes) + 1, np.int64), 0
-        for batch in batches:
+        for batch in released(batches):
             for piece in pieces(batch.column("text")):
                 found, first = word_hashes(piece)
                 count += np.bincount(terms.number(found), minlength=len(count))
@@ -371,7 +371,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
 
 def _clean(shared, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for piece in pieces(batch.column(text_column)):
                 clean = np.ones(len(piece), bool)
                 clean[[leak[0] for leak in shared.value.search(piece)]] = False

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.samples import hashed_part
-from tallyframe.llm.text_bytes import SPACE, Piece, pieces, range_hash, running_hash, words
+from tallyframe.llm.text_bytes import SPACE, Piece, pieces, range_hash, released, running_hash, words
 
 #: Kind, pattern, group that holds the secret, and its least length; in order of listing.
 BASE_PATTERNS = (
@@ -176,7 +176,7 @@ def fit(features: np.ndarray, tags: np.ndarray, steps: int = STEPS) -> TagField:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of words around the patterns' findings, and one at a fixed place of every text."""
-    for batch in batches:
+    for batch in released(batches):
         for piece in pieces(batch.column("text")):
             at, until, row, features = word_features(piece)
             tags, chosen = np.zeros(len(at), np.int8), []
@@ -281,7 +281,7 @@ def mask_secrets(docs: DataFrame, model: TagField | None, text_column: str = "te
         return "".join([*parts, text[at:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             place = batch.schema.get_field_index(text_column)
             for piece in pieces(batch.column(place)):
                 own = batch.slice(piece.first, len(piece))

@@ -59,6 +59,14 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
         row = stop
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with memory of earlier ones handed back to the system, as Spark keeps its Python processes for later stages."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, dtype=np.int64) -> np.ndarray:
     """Sum of ``values[starts[k]:ends[k]]`` for consecutive ranges that cover the array; empty ranges give zero."""
     out = np.zeros((len(starts), *values.shape[1:]), dtype)
@@ -138,7 +146,7 @@ def map_text(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for piece in pieces(batch.column(text) if isinstance(text, str) else text(batch)):
                 found, own = measure(piece), batch.slice(piece.first, len(piece))
                 new = [pa.array(found[x.name], type=x.type) for x in fields]

@@ -36,6 +36,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.text_bytes import released
+
 #: Encodings of words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 450_000
 #: Texts' bytes per batch handed back to Spark.
@@ -223,7 +225,7 @@ def text_batches(batch: pa.RecordBatch, column: str, size: int = BATCH_BYTES) ->
 def encoder(vocabulary_json: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _encodings(vocabulary_json)
-        for whole in batches:
+        for whole in released(batches):
             for batch in text_batches(whole, "text"):
                 ids, ends, decoded = [], [0], []
                 for text in batch.column("text").to_pylist():
