@@ -8,9 +8,10 @@ is enough to compare fingerprints that share a pair of blocks.
 
 Copies collapse to one row per distinct fingerprint first. Inside a block only
 links that connect are kept, never all pairs: a search from one fingerprint
-takes in everything near it and goes on from there. A crowded block is cut into
-tiles of bounded size and compared tile by tile, so no task gets more than two
-tiles. Groups are the connected components of the links.
+takes in everything near it and goes on from there. The fingerprints of a crowded
+block are blocked once more, by a part of their other bits. What is crowded even
+then is cut into tiles of bounded size and compared tile by tile, so no task gets
+more than two tiles. Groups are the connected components of the links.
 
 Letters A to Z count as small ones; words are runs of anything but space and
 the controls 9 to 13. A text with fewer words than a shingle is one shingle; a
@@ -25,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import smallest_reachable
@@ -94,21 +95,43 @@ def _link_blocks(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def _block_pairs(distance: int) -> list[int]:
-    """Masks that each keep two of ``distance + 2`` blocks, as signed 64-bit numbers."""
-    edges = np.linspace(0, 64, distance + 3).astype(int).tolist()
-    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
-    masks = [a | b for a, b in combinations(blocks, 2)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def _ranges(bits: int, count: int) -> list[int]:
+    """The set bits of ``bits``, from the lowest up, as ``count`` masks of even size."""
+    places = [k for k in range(64) if bits >> k & 1]
+    return [sum(1 << k for k in part.tolist()) for part in np.array_split(places, count)]
+
+
+def _signed(mask: int) -> Column:
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask)
+
+
+def _block_masks(distance: int) -> dict[int, list[int]]:
+    """Masks that each keep two of ``distance + 2`` blocks, with the finer masks that add a part of the other bits.
+
+    Fingerprints that are equal under a mask and within the distance are equal under one of its finer masks too.
+    """
+    pairs = [a | b for a, b in combinations(_ranges((1 << 64) - 1, distance + 2), 2)]
+    return {m: [m | part for part in _ranges((1 << 64) - 1 - m, distance + 1)] for m in pairs}
+
+
+def _in_blocks(rows: DataFrame, masks: Column) -> DataFrame:
+    """Every fingerprint under each of its ``masks``, with the number ``n`` in its ``block``; those alone in one are left out.
+
+    A block is named by a hash. Should two share a name, their rows are only compared in vain.
+    """
+    rows = rows.select("fingerprint", "first", F.explode(masks).alias("mask"))
+    rows = rows.withColumn("block", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    sizes = rows.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return join_lookup(rows, sizes, "block", spread_by=["fingerprint"])
 
 
 def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (``a``, ``b``) that connect the rows of ``prints`` (distinct ``fingerprint``, ``first``) within the distance."""
-    keys = F.array(*[F.struct(F.lit(k).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                     for k, m in enumerate(_block_pairs(distance))])
-    rows = prints.select("fingerprint", "first", F.explode(keys).alias("block"))
-    shared = rows.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = rows.join(shared, "block").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
+    masks = _block_masks(distance)
+    finer = F.create_map(*[x for m, parts in masks.items() for x in (_signed(m), F.array(*map(_signed, parts)))])
+    rows = _in_blocks(prints, F.array(*map(_signed, masks)))
+    crowded = _in_blocks(rows.where(F.col("n") > TILE), finer[F.col("mask")])
+    rows = rows.where(F.col("n") <= TILE).unionByName(crowded).withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiles = rows.groupBy("block", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))

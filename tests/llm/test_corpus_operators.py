@@ -174,6 +174,27 @@ def test_crowded_blocks_lose_no_link(spark, monkeypatch):
     assert reached == set(range(40))
 
 
+def test_crowded_blocks_are_blocked_again(spark, monkeypatch):
+    """Fingerprints that agree in 38 bits crowd a few blocks; the groups are those of all pairs."""
+    monkeypatch.setattr(simhash, "TILE", 16)
+    rng = np.random.default_rng(4)
+    prints = list({int(x) << 38 | 12345 for x in rng.integers(0, 1 << 26, 400)} | {1 << 63 | 12345})
+    prints += list({p ^ 1 << int(a) ^ 1 << int(b) ^ 1 << 63 for p, a, b in zip(prints[:100], rng.integers(0, 30, 100), rng.integers(30, 60, 100))} - set(prints))
+    rows = spark.createDataFrame([(k, p - (1 << 64) if p >> 63 else p) for k, p in enumerate(prints)], "first bigint, fingerprint bigint")
+    links = {frozenset(r) for r in simhash.fingerprint_links(rows).collect()}
+    near = {frozenset((i, j)) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= 3}
+
+    def groups(pairs: set) -> list[int]:
+        group = list(range(len(prints)))
+        for _ in prints:
+            for i, j in pairs:
+                group[i] = group[j] = min(group[i], group[j])
+        return group
+
+    assert links <= near and len(near) >= 100
+    assert groups(links) == groups(near)
+
+
 @pytest.mark.parametrize("tile", [2, 2_000])
 def test_repeated_strings_match_a_plain_search(docs, nothing, texts, monkeypatch, tile):
     monkeypatch.setattr(repeated_text, "TILE", tile)
