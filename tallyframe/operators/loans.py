@@ -442,14 +442,12 @@ def implied_annual_rate(loans: DataFrame, iterations: int = 80) -> DataFrame:
     )
 
 
-def recipient_check(loans: DataFrame) -> DataFrame:
-    """Normalised statement recipients and whether each can be delivered.
+def with_recipient(rows: DataFrame) -> DataFrame:
+    """Adds ``normalized``, the ``email`` in small letters without outer space, and ``is_valid``.
 
     Valid: exactly one '@' with something before it, no white space, and a
     domain with a '.' somewhere other than its first or last character.
     """
-    rows = distinct_loans(loans).where(F.col("email").isNotNull())
-    normalized = F.lower(strip_space(F.col("email")))
     domain = F.substring_index(F.col("normalized"), "@", -1)
     valid = (
         (F.size(F.split(F.col("normalized"), "@", -1)) == 2)
@@ -457,7 +455,13 @@ def recipient_check(loans: DataFrame) -> DataFrame:
         & ~F.col("normalized").rlike(SPACE_CLASS)
         & domain.rlike(r"^.+[.].+$")
     )
-    return rows.select("loan_id", "email", normalized.alias("normalized")).withColumn("is_valid", valid)
+    return rows.withColumn("normalized", F.lower(strip_space(F.col("email")))).withColumn("is_valid", valid)
+
+
+def recipient_check(loans: DataFrame) -> DataFrame:
+    """Normalised statement recipients and whether each can be delivered."""
+    rows = distinct_loans(loans).where(F.col("email").isNotNull())
+    return with_recipient(rows).select("loan_id", "email", "normalized", "is_valid")
 
 
 def loan_key_violations(loans: DataFrame) -> DataFrame:

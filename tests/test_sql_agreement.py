@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from compare import differences, duckdb_tables
-from tallyframe.plans import estimates, ledger, lines, loans, revenue, sales, streams, warehouse
+from tallyframe.plans import estimates, ledger, lines, loans, reminders, revenue, sales, streams, warehouse
 
-MODULES = [revenue, lines, sales, warehouse, loans, ledger, estimates, streams]
+MODULES = [revenue, lines, sales, warehouse, loans, reminders, ledger, estimates, streams]
 
 CASES = sorted(
     (module.__name__.rsplit(".", 1)[-1], name)
