@@ -37,3 +37,11 @@ def test_splits_follow_a_keys_share(spark):
     assert found == {1: 24, 2: 6}  # an even part is 500 rows, half of it 250
     tagged = join_lookup(rows, spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, name string"), "k")
     assert tagged.count() == 7500
+
+
+def test_small_hot_keys_beside_ids_beyond_32_bits(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, 1).otherwise(F.col("id") + 10**12).alias("k"), "id")
+    lookup = spark.createDataFrame([(1, "a"), (10**12 + 950, "b")], "k bigint, name string")
+    assert hot_keys(rows, "k", 8) == {1: 15}
+    for how in ("inner", "left"):
+        assert sorted_rows(join_lookup(rows, lookup, "k", how)) == sorted_rows(rows.join(lookup, "k", how))
