@@ -32,3 +32,8 @@ def shop(spark, scratch) -> str:
 def test_customer_history(spark, shop):
     found = sales_plans.customer_history(spark, shop, f"{shop}/out").collect()
     assert {r["master_id"]: r["order_count"] for r in found} == {1: 40, FAR: 1}
+
+
+def test_customer_master(spark, shop):
+    found = sales_plans.customer_master(spark, shop, f"{shop}/out").collect()
+    assert {r["master_id"]: (r["order_count"], r["loan_count"]) for r in found} == {1: (40, 40), FAR: (1, 1)}
