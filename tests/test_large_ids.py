@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from tallyframe.operators.lines import order_customers
 from tallyframe.plans import sales as sales_plans
-from tallyframe.sources.tables import SCHEMAS
+from tallyframe.sources.tables import SCHEMAS, Tables
 
 FAR = 10**12
 DAY = datetime(2024, 5, 1)
@@ -37,3 +38,9 @@ def test_customer_history(spark, shop):
 def test_customer_master(spark, shop):
     found = sales_plans.customer_master(spark, shop, f"{shop}/out").collect()
     assert {r["master_id"]: (r["order_count"], r["loan_count"]) for r in found} == {1: (40, 40), FAR: (1, 1)}
+
+
+def test_orders_of_known_customers(spark, shop):
+    t = Tables(spark, shop)
+    found = order_customers(t.order_headers, t.customers).collect()
+    assert {r["order_id"]: r["customer_id"] for r in found} == dict.fromkeys(range(40), 1) | {40: FAR}
