@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tallyframe.operators.lines import order_customers
+from tallyframe.plans import revenue as revenue_plans
 from tallyframe.plans import sales as sales_plans
 from tallyframe.sources.tables import SCHEMAS, Tables
 
@@ -44,3 +45,8 @@ def test_orders_of_known_customers(spark, shop):
     t = Tables(spark, shop)
     found = order_customers(t.order_headers, t.customers).collect()
     assert {r["order_id"]: r["customer_id"] for r in found} == dict.fromkeys(range(40), 1) | {40: FAR}
+
+
+def test_line_customers(spark, shop):
+    found = revenue_plans.line_customers(spark, shop).collect()
+    assert {r["line_id"]: r["customer_id"] for r in found} == dict.fromkeys(range(40), 1) | {40: FAR}
