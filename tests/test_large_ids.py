@@ -50,3 +50,8 @@ def test_orders_of_known_customers(spark, shop):
 def test_line_customers(spark, shop):
     found = revenue_plans.line_customers(spark, shop).collect()
     assert {r["line_id"]: r["customer_id"] for r in found} == dict.fromkeys(range(40), 1) | {40: FAR}
+
+
+def test_orphan_lines(spark, shop):
+    found = revenue_plans.orphan_lines(spark, shop).collect()
+    assert [(r["line_id"], r["reason"]) for r in found] == [(41, "no_customer")]
