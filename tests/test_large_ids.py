@@ -10,6 +10,7 @@ import pytest
 from tallyframe.operators.lines import order_customers
 from tallyframe.plans import revenue as revenue_plans
 from tallyframe.plans import sales as sales_plans
+from tallyframe.plans import streams as stream_plans
 from tallyframe.sources.tables import SCHEMAS, Tables
 
 FAR = 10**12
@@ -55,3 +56,8 @@ def test_line_customers(spark, shop):
 def test_orphan_lines(spark, shop):
     found = revenue_plans.orphan_lines(spark, shop).collect()
     assert [(r["line_id"], r["reason"]) for r in found] == [(41, "no_customer")]
+
+
+def test_revenue_stream_monthly(spark, shop):
+    found = stream_plans.revenue_stream_monthly(spark, shop, f"{shop}/out").collect()
+    assert [(r["line_count"], r["customer_count"], r["net_amount"]) for r in found] == [(41, 2, 410)]
