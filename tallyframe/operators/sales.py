@@ -349,43 +349,63 @@ def customer_cohort_retention(headers: DataFrame) -> DataFrame:
     )
 
 
-CUBE_DIMENSIONS = ("year", "country", "category", "shipper")
+#: The cube's dimensions, named as in ``split_by``, with their columns.
+CUBE_DIMENSIONS = {"year": "year", "country": "country_key", "category": "category", "shipper": "shipper_id"}
+#: Sort orders of the dimensions, each with the numbers of leading ones that make up a split: all 16 in six sorts.
+CUBE_SORTS = (
+    (("year", "country", "category", "shipper"), (0, 1, 2, 3, 4)),
+    (("country", "category", "shipper", "year"), (1, 2, 3)),
+    (("category", "shipper", "year", "country"), (1, 2, 3)),
+    (("shipper", "year", "country", "category"), (1, 2, 3)),
+    (("year", "category", "country", "shipper"), (2,)),
+    (("country", "shipper", "year", "category"), (2,)),
+)
+
+#: Orders that one task sorts at a time, about.
+CUBE_PART_ORDERS = 50_000
 
 
 def order_cube(lines: DataFrame, headers: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by year, customer country, product category and shipper, with every subtotal up to the grand total.
 
-    Only the category varies within an order, so splits with and without it start
-    from rows that hold each order once. These are summed per customer before they are
-    repeated for every split, which also makes the distinct customers a plain count.
+    A customer's sales are one row per combination of dimension values. For every
+    split, one row of each customer and combination is marked, so the distinct customers of any
+    subtotal are a sum of marks. The same holds for orders, within which only the category
+    varies. So only the few combinations over all customers are repeated for the splits.
     """
     categories = products.select("product_id", "category")
     keys = ["customer_id", "shipper_id", "year"]
     sales = order_sales(lines, headers, by_product=True).join(categories, "product_id", "left").groupBy("order_id", *keys, "category").agg(
         F.sum("lines").alias("lines"), F.sum("net").alias("net")
     )
-    whole = sales.groupBy("order_id", *keys).agg(F.sum("lines").alias("lines"), F.sum("net").alias("net"))
+    within_order = Window.partitionBy("order_id", *keys).orderBy("category")
+    rows = sales.withColumn("first", F.row_number().over(within_order) == 1).groupBy(*keys, "category").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.count_if("first").alias("whole_orders"), F.sum("net").alias("net")
+    )
     countries = customers.select("customer_id", folded_key(F.col("country")).alias("country_key"))
-    columns = {"year": "year", "country": "country_key", "category": "category", "shipper": "shipper_id"}
-    splits = [[d for k, d in enumerate(CUBE_DIMENSIONS) if n >> k & 1] for n in range(2 ** len(CUBE_DIMENSIONS))]
-
-    def repeated(rows: DataFrame, own: list[list[str]]) -> DataFrame:
-        summed = rows.groupBy(*keys, "category").agg(
-            F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net")
-        ).join(countries, "customer_id", "left")
-        split = F.explode(F.array(*[F.lit(",".join(s)) for s in own])).alias("split_by")
-        rows = summed.select("*", split)
-        named = F.split("split_by", ",")
-        return rows.select(
-            "split_by", *[F.when(F.array_contains(named, d), F.col(c)).alias(c) for d, c in columns.items()],
-            "customer_id", "lines", "orders", "net",
-        )
-
-    rows = repeated(sales, [s for s in splits if "category" in s]).union(
-        repeated(whole.withColumn("category", F.lit(None).cast("string")), [s for s in splits if "category" not in s])
-    )
-    dimensions = ["split_by", *columns.values()]
-    per_customer = rows.groupBy(*dimensions, "customer_id").agg(*[F.sum(c).alias(c) for c in ("lines", "orders", "net")])
-    return per_customer.groupBy(*dimensions).agg(
-        F.sum("lines").alias("line_count"), F.sum("orders").alias("order_count"), F.count("customer_id").alias("customer_count"), _net()
+    # Compressed, these rows are tiny beside the memory that their sorts take, so their number sets the parts, not their bytes.
+    shuffled = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(shuffled, -(-headers.count() // CUBE_PART_ORDERS))
+    rows = rows.join(countries, "customer_id", "left").repartition(parts, "customer_id")
+
+    splits = {}
+    for order, sizes in CUBE_SORTS:
+        columns = [CUBE_DIMENSIONS[d] for d in order]
+        for n in sizes:
+            named = [d for d in CUBE_DIMENSIONS if d in order[:n]]
+            mark = splits[",".join(named)] = "_".join(["customers", *named])
+            combination = Window.partitionBy("customer_id", *columns[:n]).orderBy(*(columns[n:] or columns))
+            rows = rows.withColumn(mark, F.col("customer_id").isNotNull() & (F.row_number().over(combination) == 1))
+    cells = rows.groupBy(*CUBE_DIMENSIONS.values()).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "orders", "whole_orders", "net")], *[F.count_if(m).alias(m) for m in splits.values()]
+    )
+    split = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("split_by"), F.col(m).alias("customers"), F.col("orders" if "category" in s else "whole_orders").alias("orders"))
+        for s, m in splits.items()
+    ])).alias("split")
+    named = F.split("split.split_by", ",")
+    return cells.select(*CUBE_DIMENSIONS.values(), "lines", "net", split).select(
+        "split.*", *[F.when(F.array_contains(named, d), F.col(c)).alias(c) for d, c in CUBE_DIMENSIONS.items()], "lines", "net"
+    ).groupBy("split_by", *CUBE_DIMENSIONS.values()).agg(
+        F.sum("lines").alias("line_count"), F.sum("orders").alias("order_count"), F.sum("customers").alias("customer_count"), _net()
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,10 @@ def test_fact_joins_headers_after_summing_lines(spark, tiny):
 )
 def test_distinct_counts_without_expand(spark, tiny, query):
     assert "Expand" not in executed(query(spark, tiny))
+
+
+def test_cube_repeats_no_customers_for_its_splits(spark, tiny):
+    """Splits are made from sums over all customers, so no task holds every customer many times."""
+    keys = re.findall(r"keys=\[([^\]]*)\]", sales.order_cube(spark, tiny)._jdf.queryExecution().executedPlan().toString())
+    assert any("split_by" in k for k in keys)
+    assert not any("split_by" in k and "customer_id" in k for k in keys)
