@@ -121,6 +121,19 @@ def test_rule_counts_match_a_plain_count(spark, docs, nothing, texts):
     assert quality_rules.judge_documents(nothing, labels).count() == 0
 
 
+def test_every_labelled_document_counts_for_the_threshold(spark):
+    """30 of 9,000 good texts, made up for the test, hold many marks: more than may be lost, so all must stay."""
+    plain = " ".join(f"word{k}" for k in range(24))
+    # Ids that fall beyond the first half in the order of their hashes.
+    late = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), F.lit(1_000_000)) > 500_000
+    marked = [r["doc_id"] for r in spark.range(9_000).toDF("doc_id").where(late).orderBy("doc_id").limit(30).collect()]
+    text = F.when(F.col("doc_id") == 9_000, plain.replace("word", "####")).when(F.col("doc_id").isin(marked), plain.replace("word", "wor#"))
+    docs = spark.range(9_001).select(F.col("id").alias("doc_id")).withColumn("text", text.otherwise(plain))
+    labels = docs.select("doc_id", (F.col("doc_id") < 9_000).cast("int").alias("quality"))
+    judged = quality_rules.judge_documents(docs, labels)
+    assert [r["doc_id"] for r in judged.where("not kept").collect()] == [9_000]
+
+
 def test_forest_rejects_what_labels_call_bad():
     rng = np.random.default_rng(1)
     x = np.where(rng.random((2000, 1)) < 0.05, rng.random((2000, 3)), 0)
