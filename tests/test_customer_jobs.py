@@ -195,7 +195,7 @@ def test_a_file_replaced_in_place_is_new_input(spark, tiny, odd, scratch):
     """Both jobs write each input once, and must not take the new rows for the old ones."""
     for source in (tiny, odd):
         for name in ("order_lines", "loans"):
-            shutil.copy(f"{source}/{name}.parquet", f"{scratch}/{name}.parquet")
+            shutil.copyfile(f"{source}/{name}.parquet", f"{scratch}/{name}.parquet")
         t = Tables(spark, scratch)
         for _ in range(2):
             found = line_plans.order_lines_ingest(spark, scratch, f"{scratch}/lines")
